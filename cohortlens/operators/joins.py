@@ -1,0 +1,25 @@
+"""Joining sale facts to dimension tables without unchecked broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it has at most this many rows.  The
+# count is taken on the dimension itself (a cheap action on a small table);
+# above the bound the join is a shuffle join, where adaptive execution splits
+# partitions of skewed fact keys.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint when its row count is within ``max_rows``."""
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
+def join_dimension(
+    fact: DataFrame, dim: DataFrame, on: Column | list[str] | str, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only behind a row-count check."""
+    return fact.join(broadcast_if_small(dim, max_rows), on, how)
