@@ -37,6 +37,11 @@ def customer_months(lines: DataFrame) -> DataFrame:
 
 
 def customer_month_ltv(lines: DataFrame) -> DataFrame:
+    """Customer months of ``lines`` with cohort, month index and running LTV (see ``with_running_ltv``)."""
+    return with_running_ltv(customer_months(lines))
+
+
+def with_running_ltv(cm: DataFrame) -> DataFrame:
     """Customer months with the customer's cohort, month index and running LTV.
 
     ``acquisition_month`` is the customer's earliest sale month, ``cumulative_ltv``
@@ -50,8 +55,7 @@ def customer_month_ltv(lines: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        customer_months(lines)
-        .withColumn("acquisition_month", F.min("order_month").over(by_customer))
+        cm.withColumn("acquisition_month", F.min("order_month").over(by_customer))
         .withColumn("cumulative_ltv", F.sum("monthly_sales").over(by_customer))
         .withColumn("month_index", month_index("order_month", "acquisition_month"))
     )
