@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_index
 from cohortlens.operators.catalog import with_catalogue_product
-from cohortlens.operators.joins import join_dimension
 from cohortlens.operators.reference_sql import SALE_MONTHS_CTE, month_gap_sql
 from cohortlens.operators.sales import customer_totals, dated_customer_months, with_sale_month
 
@@ -230,9 +229,8 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
         ("monetary", False, "m_score"),
     ):
         ranks = value_ranks(measures.select(measure), measure, descending=worst_first_desc)
-        out = join_dimension(out, ranks, measure, "left").withColumn(score, _score(F.col("value_rank"), n)).drop(
-            "value_rank"
-        )
+        # Adaptive execution picks a broadcast at run time when the value table is small.
+        out = out.join(ranks, measure, "left").withColumn(score, _score(F.col("value_rank"), n)).drop("value_rank")
     return out.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 

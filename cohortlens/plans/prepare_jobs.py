@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import enrich, prepare
+from cohortlens.operators import enrich, prepare, quality
 from cohortlens.plans.io import output_location, read_back, report, write_table
 from cohortlens.sources import read_table, table_path
 
@@ -102,3 +102,34 @@ def previous_order_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.previous_order_month(_lines(spark, tables_dir)).orderBy(
         F.asc_nulls_last("customer_id"), F.asc_nulls_last("order_month")
     )
+
+
+def run_clean_sales_partitioned(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Write deduplicated, date-cleaned lines into ``target`` partitioned by sale month.
+
+    Exact repeats are removed and lines whose non-NULL date text does not
+    parse are left out.  Only the month partitions present in ``lines`` are
+    replaced (dynamic partition overwrite), so rerunning with the same lines
+    leaves the folder's content unchanged and new lines rewrite only their
+    months.  Lines with no date go to the partition for a missing month.
+    Returns lines written per partition of this run.
+    """
+    clean, _ = prepare.split_sale_dates(quality.drop_exact_repeats(lines))
+    (
+        clean.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("order_month")
+        .parquet(target)
+    )
+    months = clean.select("order_month").distinct()
+    stored = spark.read.parquet(target)
+    return (
+        stored.join(months, stored.order_month.eqNullSafe(months.order_month), "left_semi")
+        .groupBy("order_month")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
+def clean_sales_partitioned(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    target = output_location(spark, "clean_sales_partitioned", output_dir)
+    return run_clean_sales_partitioned(spark, _lines(spark, tables_dir), target)
