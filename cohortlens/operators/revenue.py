@@ -207,10 +207,10 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 for every known customer with a valid date.
 
     Each score ranks customers from the worst value (ties share the smallest
-    rank) and maps rank r of n to 1 + floor(5 (r - 1) / n).  Ranks come from
-    the distinct values of each measure and their running counts, computed
-    with the distributed ranking in ``value_ranks``, never from a single
-    global window over all customers.
+    rank) and maps rank r of n to 1 + floor(5 (r - 1) / n).  The three
+    measures are stacked into one (measure, value) column pair and ranked in a
+    single distributed pass (``stacked_value_ranks``); no global window over
+    all customers is ever formed.
     """
     dated = with_sale_month(
         lines.where(F.col("customer_id").isNotNull()).select("customer_id", "order_date", "order_id", "sales")
@@ -221,44 +221,53 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("frequency"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(28,2)").alias("monetary"),
     )
+    # Ascending order of ``value`` runs from worst to best: recency is negated.
+    stacked = measures.select(
+        "customer_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit("r").alias("measure"), (-F.col("recency_days")).cast("decimal(38,2)").alias("value")),
+                F.struct(F.lit("f").alias("measure"), F.col("frequency").cast("decimal(38,2)").alias("value")),
+                F.struct(F.lit("m").alias("measure"), F.col("monetary").cast("decimal(38,2)").alias("value")),
+            )
+        ).alias("mv"),
+    ).select("customer_id", "mv.measure", "mv.value")
+    ranks = stacked_value_ranks(stacked.select("measure", "value"))
     n = measures.agg(F.count(F.lit(1))).scalar()
-    out = measures
-    for measure, worst_first_desc, score in (
-        ("recency_days", True, "r_score"),
-        ("frequency", False, "f_score"),
-        ("monetary", False, "m_score"),
-    ):
-        ranks = value_ranks(measures.select(measure), measure, descending=worst_first_desc)
-        # Adaptive execution picks a broadcast at run time when the value table is small.
-        out = out.join(ranks, measure, "left").withColumn(score, _score(F.col("value_rank"), n)).drop("value_rank")
-    return out.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
-
-
-def value_ranks(values: DataFrame, col: str, descending: bool = False) -> DataFrame:
-    """Rank of each distinct value of ``col`` among all rows, ties sharing the smallest rank.
-
-    Counts per distinct value (a partial aggregation) are range-partitioned
-    and sorted; each partition's running counts plus the totals of earlier
-    partitions (one row per partition, a bound fixed by configuration) give
-    ``1 + number of rows ordered before the value``.
+    scored = stacked.join(ranks, ["measure", "value"]).groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("measure") == m, _score(F.col("value_rank"), n))).alias(f"{m}_score") for m in "rfm"]
+    )
+    return measures.join(scored, "customer_id").select(
+        "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
+    )
+
+
+def stacked_value_ranks(values: DataFrame) -> DataFrame:
+    """Rank of each distinct (measure, value) among the rows of its measure, ties sharing the smallest rank.
+
+    Counts per distinct pair (a partial aggregation) are range-partitioned on
+    (measure, value); each partition's running counts plus the totals of the
+    same measure in earlier partitions (one row per partition and measure, a
+    bound fixed by configuration) give ``1 + rows ordered before the value``.
     """
-    order = F.desc(col) if descending else F.asc(col)
     spark = values.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (
-        values.groupBy(col)
+        values.groupBy("measure", "value")
         .agg(F.count(F.lit(1)).alias("n"))
-        .repartitionByRange(n_parts, order)
+        .repartitionByRange(n_parts, "measure", "value")
         .withColumn("pid", F.spark_partition_id())
     )
-    within = Window.partitionBy("pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("pid", "measure").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("before_in_part", F.coalesce(F.sum("n").over(within), F.lit(0)))
-    part_totals = counts.groupBy("pid").agg(F.sum("n").alias("part_n"))
-    earlier = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select("pid", F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("before_part"))
+    part_totals = counts.groupBy("pid", "measure").agg(F.sum("n").alias("part_n"))
+    earlier = Window.partitionBy("measure").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_totals.select(
+        "pid", "measure", F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("before_part")
+    )
     return (
-        local.join(F.broadcast(offsets), "pid")  # one row per shuffle partition
-        .select(col, (F.col("before_part") + F.col("before_in_part") + 1).alias("value_rank"))
+        local.join(F.broadcast(offsets), ["pid", "measure"])  # at most partitions x measures rows
+        .select("measure", "value", (F.col("before_part") + F.col("before_in_part") + 1).alias("value_rank"))
     )
 
 
