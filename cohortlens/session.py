@@ -22,6 +22,13 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply ``RECOMMENDED_CONF`` to the session (runtime SQL settings only)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; jobs fail rather than guess one."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -51,3 +51,11 @@ def test_view_is_replaced(spark, core_lines):
     assert first.count() == 12
     again = enrich.publish_view(enrich.enriched_sales(core_lines.where(F.col("customer_id") == 1)), "enriched_sales_test")
     assert again.count() == 5
+
+
+def test_enrichment_never_windows_raw_lines_by_customer(spark, data_root):
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "order_lines")
+    plan = enrich.enriched_sales(lines)._jdf.queryExecution().executedPlan().toString()
+    # The only windows run over per-partition statistics, never over lines partitioned by customer.
+    assert "hashpartitioning(customer_id" not in plan
+    assert "rangepartitioning(_seq_group_null" in plan and "MapInPandas" in plan
