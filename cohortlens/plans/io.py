@@ -16,14 +16,16 @@ def output_location(spark: SparkSession, job: str, output_dir: str | None) -> st
     return output_dir.rstrip("/") if output_dir else new_output_dir(spark, job)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet, replacing whatever a previous run left at ``path``.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> None:
+    """Write ``df`` as Parquet at ``path``.
 
     The file commit protocol publishes the files only when every task has
-    succeeded, so a failed or killed run leaves no partial table behind, and a
-    rerun simply replaces the folder.
+    succeeded, so a failed or killed run leaves no partial table behind.
+    With ``replace`` a table already at ``path`` is replaced; without it the
+    write refuses to touch existing data, which is the default for folders a
+    caller names.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
