@@ -48,6 +48,23 @@ def enriched_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_acquisition(lines: DataFrame) -> DataFrame:
+    """Each sale tagged with its customer's first sale date and month and its order rank.
+
+    The same numbering as ``enriched_sales``; ``acquisition_date`` is the
+    customer's earliest valid sale date.
+    """
+    return _sequenced(lines).select(
+        "row_id",
+        "customer_id",
+        F.col("sale_date").alias("order_date"),
+        "order_month",
+        F.col("seq_first").alias("acquisition_date"),
+        month_of("seq_first").alias("acquisition_month"),
+        F.col("seq_rank").alias("order_rank"),
+    )
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` under a stable view name, replacing an earlier definition, and read it back."""
     df.createOrReplaceTempView(name)
@@ -72,6 +89,15 @@ SELECT row_id, customer_id, sale_date AS order_date, order_month,
 FROM sale_months
 """
 
+ORDER_ACQUISITION_SQL = f"""
+WITH {SALE_MONTHS_CTE}
+SELECT row_id, customer_id, sale_date AS order_date, order_month,
+       min(sale_date) OVER (PARTITION BY customer_id) AS acquisition_date,
+       date_trunc('month', min(sale_date) OVER (PARTITION BY customer_id))::DATE AS acquisition_month,
+       row_number() OVER (PARTITION BY customer_id ORDER BY sale_date ASC NULLS LAST, row_id) AS order_rank
+FROM sale_months
+"""
+
 PREVIOUS_ORDER_MONTH_SQL = f"""
 WITH {SALE_MONTHS_CTE}
 SELECT customer_id, order_month,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.reference_sql import SALE_MONTHS_CTE
-from cohortlens.operators.sales import customer_month_ltv, customer_totals
+from cohortlens.operators.sales import customer_month_ltv, customer_months, customer_totals
 
 
 def customer_ltv(lines: DataFrame) -> DataFrame:
@@ -45,6 +45,15 @@ def cohort_ltv_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_monthly_sales(lines: DataFrame) -> DataFrame:
+    """Sales per customer and sale month (NULL customer and NULL month each one value)."""
+    return (
+        customer_months(lines)
+        .select("customer_id", "order_month", F.col("monthly_sales").cast("decimal(28,2)").alias("monthly_sales"))
+        .orderBy(F.asc_nulls_last("customer_id"), F.asc_nulls_last("order_month"))
+    )
+
+
 def customer_cumulative_ltv(lines: DataFrame) -> DataFrame:
     """Running LTV of each customer at each month they bought (NULL month last)."""
     return (
@@ -78,6 +87,13 @@ FROM ({CUSTOMER_LTV_BY_COHORT_SQL}) c
 GROUP BY acquisition_month ORDER BY acquisition_month ASC NULLS LAST
 """
 
+CUSTOMER_MONTHLY_SALES_SQL = f"""
+WITH {SALE_MONTHS_CTE}
+SELECT customer_id, order_month, sum(sales)::DECIMAL(28,2) AS monthly_sales
+FROM sale_months GROUP BY customer_id, order_month
+ORDER BY customer_id ASC NULLS LAST, order_month ASC NULLS LAST
+"""
+
 CUSTOMER_CUMULATIVE_LTV_SQL = f"""
 WITH {SALE_MONTHS_CTE},
 cm AS (SELECT customer_id, order_month, sum(sales) AS monthly_sales FROM sale_months GROUP BY ALL)

@@ -37,6 +37,22 @@ def distinct_dates_sorted(lines: DataFrame, n: int = 400) -> DataFrame:
     return lines.select("order_date").distinct().orderBy(F.asc_nulls_last("order_date")).limit(n)
 
 
+def parse_order_date(lines: DataFrame) -> DataFrame:
+    """Every row's raw order-date text beside its lenient parse, to check the conversion."""
+    return lines.select("row_id", "order_date", sale_date("order_date").alias("converted_date"))
+
+
+def null_date_count(lines: DataFrame) -> DataFrame:
+    """One row: the number of lines left without a clean date (missing or unreadable text)."""
+    return lines.agg(F.count_if(sale_date("order_date").isNull()).alias("null_count"))
+
+
+def derive_order_month(lines: DataFrame) -> DataFrame:
+    """Every row's customer, clean date and the first day of that date's month."""
+    dated = lines.select("row_id", "customer_id", sale_date("order_date").alias("order_date"))
+    return dated.withColumn("order_month", month_of("order_date"))
+
+
 def backfill_sale_dates(lines: DataFrame, strict: bool = True) -> DataFrame:
     """Add ``order_date_clean`` and ``order_month`` to every row.
 
@@ -120,6 +136,20 @@ FROM order_lines
 WHERE order_date IS NOT NULL AND ({_PARSED}) IS NULL
 """
 
+PARSE_ORDER_DATE_SQL = f"""
+SELECT row_id, order_date, {_PARSED} AS converted_date FROM order_lines
+"""
+
+NULL_DATE_COUNT_SQL = f"""
+SELECT count(*)::BIGINT AS null_count FROM order_lines WHERE ({_PARSED}) IS NULL
+"""
+
+DERIVE_ORDER_MONTH_SQL = f"""
+SELECT row_id, customer_id, {_PARSED} AS order_date,
+       date_trunc('month', {_PARSED})::DATE AS order_month
+FROM order_lines
+"""
+
 DISTINCT_DATES_SORTED_SQL = """
 SELECT order_date FROM (SELECT DISTINCT order_date FROM order_lines)
 ORDER BY order_date ASC NULLS LAST LIMIT 400

@@ -94,3 +94,31 @@ def cohort_ltv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_cumulative_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ltv.customer_cumulative_ltv(_lines(spark, tables_dir))
+
+
+def customer_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ltv.customer_monthly_sales(_lines(spark, tables_dir))
+
+
+def cohort_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.sort_by_cohort(cohorts.cohort_monthly_sales(_lines(spark, tables_dir)))
+
+
+def cohort_active_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.sort_by_cohort(cohorts.cohort_active_clients(_lines(spark, tables_dir)), "order_month")
+
+
+def cohort_sales_and_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.sort_by_cohort(cohorts.cohort_sales_and_activity(_lines(spark, tables_dir)))
+
+
+def cohort_next_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.sort_by_cohort(cohorts.cohort_next_active(_lines(spark, tables_dir)))
+
+
+def cohort_churn_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.sort_by_cohort(cohorts.cohort_churn_retention(_lines(spark, tables_dir)))
+
+
+def cohort_active_ltv_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.sort_by_cohort(cohorts.cohort_active_ltv_avg(_lines(spark, tables_dir)))

@@ -43,6 +43,18 @@ def date_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.date_quality_report(_lines(spark, tables_dir))
 
 
+def parse_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prepare.parse_order_date(_lines(spark, tables_dir))
+
+
+def null_date_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prepare.null_date_count(_lines(spark, tables_dir))
+
+
+def derive_order_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prepare.derive_order_month(_lines(spark, tables_dir))
+
+
 def run_sales_date_backfill(
     spark: SparkSession, lines: DataFrame, output_dir: str | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -98,6 +110,10 @@ def enriched_sales(spark: SparkSession, tables_dir: str, view_name: str = "enric
     return enrich.publish_view(enrich.enriched_sales(_lines(spark, tables_dir)), view_name)
 
 
+def order_acquisition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enrich.order_acquisition(_lines(spark, tables_dir))
+
+
 def previous_order_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.previous_order_month(_lines(spark, tables_dir)).orderBy(
         F.asc_nulls_last("customer_id"), F.asc_nulls_last("order_month")
