@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import month_index
 from cohortlens.operators.catalog import with_catalogue_product
 from cohortlens.operators.reference_sql import SALE_MONTHS_CTE, month_gap_sql
-from cohortlens.operators.sales import customer_totals, dated_customer_months, with_sale_month
+from cohortlens.operators.churn import returns_by_customer_month, rounded_pct
+from cohortlens.operators.sales import customer_totals, dated_customer_months, known_customer_months, with_sale_month
 
 
 def region_monthly_revenue(lines: DataFrame) -> DataFrame:
@@ -135,6 +136,69 @@ def cohort_retention_by_segment(lines: DataFrame, accounts: DataFrame) -> DataFr
     )
 
 
+def segment_churn_by_month(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Calendar-month churn split by the account master's segment and region.
+
+    The same customer months and "buys again the next calendar month" flag as
+    the monthly churn report, for known customers and valid dates; customers
+    missing from the master form the NULL segment and region.  The latest
+    month is left out, since its next month has no data yet.  The flag is set
+    on customer months first, so the join to the master sees at most one row
+    per customer and calendar month.
+    """
+    flagged = returns_by_customer_month(lines).where(
+        F.col("customer_id").isNotNull() & F.col("order_month").isNotNull()
+    )
+    latest = flagged.agg(F.max("order_month")).scalar()
+    attrs = accounts.select("customer_id", F.trim("segment").alias("segment"), F.trim("region").alias("region"))
+    return (
+        flagged.where(F.col("order_month") < latest)
+        .join(attrs, "customer_id", "left")
+        .groupBy("segment", "region", "order_month")
+        .agg(
+            F.count(F.lit(1)).alias("active_clients"),
+            F.sum(F.col("returned").cast("long")).alias("clients_returned_next_month"),
+        )
+        .withColumn("churn_clients", F.col("active_clients") - F.col("clients_returned_next_month"))
+        .withColumn("churn_rate_pct", rounded_pct("churn_clients", "active_clients"))
+    )
+
+
+def monthly_net_revenue_retention(lines: DataFrame, lag_months: int = 12) -> DataFrame:
+    """Per month, what the customers who bought ``lag_months`` earlier spend now, against what they spent then.
+
+    The base of month M is every known customer with a dated sale in month
+    M - lag; ``retained_revenue`` is the same customers' sales in M (refunds
+    included, 0 when none returned), ``net_revenue_retention`` the ratio, NULL
+    unless the base revenue is positive.  Months after the latest sale month
+    are not reported.  Both join sides are customer months, at most one row
+    per customer and calendar month, so a customer with many lines stays small.
+    """
+    cm = known_customer_months(lines)
+    latest = cm.agg(F.max("order_month")).scalar()
+    base = cm.select(
+        "customer_id",
+        F.add_months("order_month", lag_months).alias("order_month"),
+        F.col("monthly_sales").alias("base_sales"),
+    ).where(F.col("order_month") <= latest)
+    now = cm.select("customer_id", "order_month", F.col("monthly_sales").alias("now_sales"), F.lit(1).alias("bought"))
+    base_revenue = F.sum("base_sales")
+    retained_revenue = F.coalesce(F.sum("now_sales"), F.lit(0))
+    return (
+        base.join(now, ["customer_id", "order_month"], "left")
+        .groupBy("order_month")
+        .agg(
+            F.count(F.lit(1)).alias("base_customers"),
+            F.count("bought").alias("retained_customers"),
+            base_revenue.cast("decimal(28,2)").alias("base_revenue"),
+            retained_revenue.cast("decimal(28,2)").alias("retained_revenue"),
+            F.when(base_revenue > 0, retained_revenue.cast("double") / base_revenue.cast("double")).alias(
+                "net_revenue_retention"
+            ),
+        )
+    )
+
+
 def product_mix_by_cohort(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Share of each cohort's lifetime revenue by product family.
 
@@ -392,3 +456,47 @@ SELECT customer_id, recency_days, frequency, monetary,
        (1 + floor(5 * (mr - 1) / n))::INTEGER AS m_score
 FROM r
 """
+
+SEGMENT_CHURN_BY_MONTH_SQL = f"""
+WITH {SALE_MONTHS_CTE},
+pairs AS (
+    SELECT DISTINCT customer_id, order_month FROM sale_months
+    WHERE customer_id IS NOT NULL AND order_month IS NOT NULL
+),
+flagged AS (
+    SELECT p.*, EXISTS (SELECT 1 FROM pairs q WHERE q.customer_id = p.customer_id
+                        AND q.order_month = (p.order_month + INTERVAL 1 MONTH)::DATE) AS returned
+    FROM pairs p
+),
+agg AS (
+    SELECT trim(a.segment) AS segment, trim(a.region) AS region, f.order_month,
+           count(*)::BIGINT AS active_clients,
+           sum(CASE WHEN f.returned THEN 1 ELSE 0 END)::BIGINT AS clients_returned_next_month
+    FROM flagged f LEFT JOIN accounts a ON a.customer_id = f.customer_id
+    WHERE f.order_month < (SELECT max(order_month) FROM pairs)
+    GROUP BY trim(a.segment), trim(a.region), f.order_month
+)
+SELECT *, active_clients - clients_returned_next_month AS churn_clients,
+       (((active_clients - clients_returned_next_month) * 20000 + active_clients) // (2 * active_clients) / 100.0)
+           ::DECIMAL(5,2) AS churn_rate_pct
+FROM agg
+"""
+
+MONTHLY_NET_REVENUE_RETENTION_SQL = f"""
+WITH {SALE_MONTHS_CTE},
+cm AS (
+    SELECT customer_id, order_month, sum(sales) AS monthly_sales FROM sale_months
+    WHERE customer_id IS NOT NULL AND order_month IS NOT NULL GROUP BY customer_id, order_month
+)
+SELECT (b.order_month + INTERVAL 12 MONTH)::DATE AS order_month,
+       count(*)::BIGINT AS base_customers,
+       count(r.customer_id)::BIGINT AS retained_customers,
+       sum(b.monthly_sales)::DECIMAL(28,2) AS base_revenue,
+       coalesce(sum(r.monthly_sales), 0)::DECIMAL(28,2) AS retained_revenue,
+       CASE WHEN sum(b.monthly_sales) > 0
+            THEN coalesce(sum(r.monthly_sales), 0)::DOUBLE / sum(b.monthly_sales)::DOUBLE END AS net_revenue_retention
+FROM cm b LEFT JOIN cm r
+  ON r.customer_id = b.customer_id AND r.order_month = (b.order_month + INTERVAL 12 MONTH)::DATE
+WHERE (b.order_month + INTERVAL 12 MONTH)::DATE <= (SELECT max(order_month) FROM cm)
+GROUP BY 1
+"""

@@ -74,18 +74,23 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def known_customer_months(lines: DataFrame) -> DataFrame:
+    """Customer months of lines with a known customer and a valid date (no cohort columns)."""
+    return (
+        with_sale_month(lines.select("customer_id", "order_date", "sales"))
+        .where(F.col("customer_id").isNotNull() & F.col("order_month").isNotNull())
+        .groupBy("customer_id", "order_month")
+        .agg(F.sum("sales").alias("monthly_sales"), F.count(F.lit(1)).alias("lines"))
+    )
+
+
 def dated_customer_months(lines: DataFrame) -> DataFrame:
     """Customer months restricted to known customers and valid dates, with cohort and index.
 
     The base of the retention, survival and reactivation reports, which ignore
     lines without a customer or a valid date.
     """
-    cm = (
-        with_sale_month(lines.select("customer_id", "order_date", "sales"))
-        .where(F.col("customer_id").isNotNull() & F.col("order_month").isNotNull())
-        .groupBy("customer_id", "order_month")
-        .agg(F.sum("sales").alias("monthly_sales"), F.count(F.lit(1)).alias("lines"))
-    )
+    cm = known_customer_months(lines)
     whole = Window.partitionBy("customer_id")
     return cm.withColumn("acquisition_month", F.min("order_month").over(whole)).withColumn(
         "month_index", month_index("order_month", "acquisition_month")

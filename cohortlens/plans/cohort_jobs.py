@@ -122,3 +122,7 @@ def cohort_churn_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_active_ltv_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.sort_by_cohort(cohorts.cohort_active_ltv_avg(_lines(spark, tables_dir)))
+
+
+def cohort_report_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.sort_by_cohort(cohorts.cohort_report_calendar(_lines(spark, tables_dir)))

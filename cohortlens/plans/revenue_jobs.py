@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.operators import revenue
 from cohortlens.sources import read_table
@@ -46,3 +47,13 @@ def customer_reactivations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.rfm_scores(_t(spark, tables_dir, "order_lines"))
+
+
+def segment_churn_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.segment_churn_by_month(
+        _t(spark, tables_dir, "order_lines"), _t(spark, tables_dir, "accounts")
+    ).orderBy(F.asc_nulls_last("segment"), F.asc_nulls_last("region"), "order_month")
+
+
+def monthly_net_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.monthly_net_revenue_retention(_t(spark, tables_dir, "order_lines")).orderBy("order_month")
