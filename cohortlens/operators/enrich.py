@@ -48,6 +48,11 @@ def enriched_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def enriched_view(lines: DataFrame) -> DataFrame:
+    """``enriched_sales`` without the amount: the cohort and rank columns only."""
+    return enriched_sales(lines).drop("sales")
+
+
 def order_acquisition(lines: DataFrame) -> DataFrame:
     """Each sale tagged with its customer's first sale date and month and its order rank.
 
@@ -89,6 +94,14 @@ SELECT row_id, customer_id, sale_date AS order_date, order_month,
 FROM sale_months
 """
 
+ENRICHED_VIEW_SQL = f"""
+WITH {SALE_MONTHS_CTE}
+SELECT row_id, customer_id, sale_date AS order_date, order_month,
+       date_trunc('month', min(sale_date) OVER (PARTITION BY customer_id))::DATE AS acquisition_month,
+       row_number() OVER (PARTITION BY customer_id ORDER BY sale_date ASC NULLS LAST, row_id) AS order_rank
+FROM sale_months
+"""
+
 ORDER_ACQUISITION_SQL = f"""
 WITH {SALE_MONTHS_CTE}
 SELECT row_id, customer_id, sale_date AS order_date, order_month,

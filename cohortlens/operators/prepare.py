@@ -154,3 +154,12 @@ DISTINCT_DATES_SORTED_SQL = """
 SELECT order_date FROM (SELECT DISTINCT order_date FROM order_lines)
 ORDER BY order_date ASC NULLS LAST LIMIT 400
 """
+
+BACKFILL_ORDER_DATE_SQL = f"""
+SELECT row_id, order_date, {_PARSED} AS order_date_clean FROM order_lines
+"""
+
+BACKFILL_ORDER_MONTH_SQL = f"""
+SELECT row_id, {_PARSED} AS order_date_clean, date_trunc('month', {_PARSED})::DATE AS order_month
+FROM order_lines
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import enrich, prepare, quality
 from cohortlens.plans.io import output_location, read_back, report, write_table
+from cohortlens.functions.dates import sale_date
 from cohortlens.sources import read_table, table_path
 
 CLEAN_OUTPUT_COLUMNS = ["row_id", "order_date", "customer_id", "sales", "order_date_clean", "order_month"]
@@ -76,6 +77,38 @@ def sales_date_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_sales_date_backfill(spark, _lines(spark, tables_dir))[0]
 
 
+def run_backfill_order_date(spark: SparkSession, lines: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Add the leniently parsed sale date to every row, store the table and read it back.
+
+    Unreadable date texts become NULL dates (``null_date_count`` counts them);
+    every input row is written.
+    """
+    dated = lines.withColumn("order_date_clean", sale_date("order_date"))
+    path = output_location(spark, "backfill_order_date", output_dir)
+    write_table(dated, path)
+    return read_back(spark, path, like=dated).select("row_id", "order_date", "order_date_clean")
+
+
+def backfill_order_date(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    return run_backfill_order_date(spark, _lines(spark, tables_dir), output_dir)
+
+
+def run_backfill_order_month(spark: SparkSession, lines: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Add the clean date and its month to every row in one pass, store the table and read it back.
+
+    The month is derived from the date in the same projection, so the table is
+    written once rather than once per added column.
+    """
+    dated = prepare.backfill_sale_dates(lines, strict=False)
+    path = output_location(spark, "backfill_order_month", output_dir)
+    write_table(dated, path)
+    return read_back(spark, path, like=dated).select("row_id", "order_date_clean", "order_month")
+
+
+def backfill_order_month(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    return run_backfill_order_month(spark, _lines(spark, tables_dir), output_dir)
+
+
 def run_sales_date_quarantine(
     spark: SparkSession, lines: DataFrame, output_dir: str | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
@@ -110,6 +143,11 @@ def enriched_sales(spark: SparkSession, tables_dir: str, view_name: str = "enric
     return enrich.publish_view(enrich.enriched_sales(_lines(spark, tables_dir)), view_name)
 
 
+def enriched_view(spark: SparkSession, tables_dir: str, view_name: str = "enriched_sales") -> DataFrame:
+    """Publish the enriched sale view without amounts under ``view_name`` and return it."""
+    return enrich.publish_view(enrich.enriched_view(_lines(spark, tables_dir)), view_name)
+
+
 def order_acquisition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.order_acquisition(_lines(spark, tables_dir))
 

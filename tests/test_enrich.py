@@ -18,6 +18,15 @@ def test_enriched_sales_matches_sql(spark, data_root, name):
     assert_matches(enrich.enriched_sales(lines), tables, enrich.ENRICHED_SALES_SQL)
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_view_without_amounts_matches_sql(spark, data_root, name):
+    tables = os.path.join(data_root, name)
+    lines = read_table(spark, tables, "order_lines")
+    published = enrich.publish_view(enrich.enriched_view(lines), "enriched_view_test")
+    assert "sales" not in published.columns
+    assert_matches(published, tables, enrich.ENRICHED_VIEW_SQL)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_previous_order_month_matches_sql(spark, data_root, name):
     tables = os.path.join(data_root, name)

@@ -92,3 +92,31 @@ def test_empty_input(spark):
     assert prepare.date_quality_report(empty).count() == 0
     assert prepare.schema_describe(spark, empty).count() == 21
     assert prepare.backfill_sale_dates(empty).where(F.col("order_date_clean").isNull()).count() == 0
+
+
+def test_lenient_date_backfill_matches_sql(spark, tables_dir, tmp_path):
+    lines = read_table(spark, tables_dir, "order_lines")
+    out = prepare_jobs.run_backfill_order_date(spark, lines, str(tmp_path / "d"))
+    assert out.count() == lines.count()
+    assert_matches(out, tables_dir, prepare.BACKFILL_ORDER_DATE_SQL)
+
+
+def test_month_backfill_matches_sql(spark, tables_dir, tmp_path):
+    lines = read_table(spark, tables_dir, "order_lines")
+    out = prepare_jobs.run_backfill_order_month(spark, lines, str(tmp_path / "m"))
+    assert_matches(out, tables_dir, prepare.BACKFILL_ORDER_MONTH_SQL)
+
+
+def test_lenient_backfill_keeps_bad_texts_as_null(spark, tmp_path):
+    lines = order_lines_rows(spark, [(1, 1, "1/5/2020", "1.00"), (2, 1, "n/a", "2.00"), (3, 1, None, "3.00")])
+    out = prepare_jobs.run_backfill_order_month(spark, lines, str(tmp_path / "m"))
+    got = sorted((r.row_id, r.order_date_clean, r.order_month) for r in out.collect())
+    assert got == [(1, dt.date(2020, 1, 5), dt.date(2020, 1, 1)), (2, None, None), (3, None, None)]
+
+
+def test_backfill_refuses_existing_folder(spark, tmp_path):
+    lines = order_lines_rows(spark, [(1, 1, "1/5/2020", "1.00")])
+    target = str(tmp_path / "d")
+    prepare_jobs.run_backfill_order_date(spark, lines, target)
+    with pytest.raises(PySparkException):
+        prepare_jobs.run_backfill_order_date(spark, lines, target)
