@@ -27,6 +27,11 @@ def rounded_pct(part: str, whole: str) -> Column:
 
 def returns_by_customer_month(lines: DataFrame) -> DataFrame:
     """Customer months flagged ``returned`` when the same known customer buys the next calendar month."""
+    return flag_returns(customer_months(lines))
+
+
+def flag_returns(cm: DataFrame) -> DataFrame:
+    """Flag each row of a customer-month table ``returned`` as in ``returns_by_customer_month``."""
     by_customer = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("order_month"))
     nxt = F.lead("order_month").over(by_customer)
     returned = (
@@ -34,7 +39,7 @@ def returns_by_customer_month(lines: DataFrame) -> DataFrame:
         & F.col("order_month").isNotNull()
         & F.coalesce(nxt == F.add_months("order_month", 1), F.lit(False))
     )
-    return customer_months(lines).withColumn("returned", returned)
+    return cm.withColumn("returned", returned)
 
 
 def monthly_churn(lines: DataFrame, observable_only: bool = False) -> DataFrame:
@@ -43,7 +48,12 @@ def monthly_churn(lines: DataFrame, observable_only: bool = False) -> DataFrame:
     With ``observable_only`` undated lines are ignored and the latest month,
     whose next month has no data yet, gives no row.
     """
-    cm = returns_by_customer_month(lines)
+    return monthly_churn_from_months(customer_months(lines), observable_only)
+
+
+def monthly_churn_from_months(cm: DataFrame, observable_only: bool = False) -> DataFrame:
+    """``monthly_churn`` over an already reduced customer-month table."""
+    cm = flag_returns(cm)
     if observable_only:
         cm = cm.where(F.col("order_month").isNotNull())
     out = (

@@ -22,6 +22,15 @@ def customer_ltv(lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_ltv_from_months(cm: DataFrame) -> DataFrame:
+    """``customer_ltv`` over a customer-month table: the sum of a customer's monthly sums."""
+    return (
+        cm.groupBy("customer_id")
+        .agg(F.sum("monthly_sales").cast("decimal(28,2)").alias("ltv"))
+        .orderBy(F.desc_nulls_first("ltv"))
+    )
+
+
 def customer_ltv_by_cohort(lines: DataFrame) -> DataFrame:
     """Each customer's total sales beside their acquisition month; best first within a cohort."""
     return (
@@ -33,9 +42,20 @@ def customer_ltv_by_cohort(lines: DataFrame) -> DataFrame:
 
 def cohort_ltv_summary(lines: DataFrame) -> DataFrame:
     """Per cohort: mean and total customer LTV and the number of customers (NULL-LTV ones included)."""
+    return _summarize_cohorts(customer_totals(lines))
+
+
+def cohort_ltv_summary_from_months(cm: DataFrame) -> DataFrame:
+    """``cohort_ltv_summary`` over a customer-month table (the cohort is the earliest month)."""
+    totals = cm.groupBy("customer_id").agg(
+        F.sum("monthly_sales").alias("ltv"), F.min("order_month").alias("acquisition_month")
+    )
+    return _summarize_cohorts(totals)
+
+
+def _summarize_cohorts(totals: DataFrame) -> DataFrame:
     return (
-        customer_totals(lines)
-        .groupBy("acquisition_month")
+        totals.groupBy("acquisition_month")
         .agg(
             F.try_divide(F.sum("ltv").cast("double"), F.count("ltv").cast("double")).alias("avg_ltv_per_cohort"),
             F.sum("ltv").cast("decimal(38,2)").alias("total_ltv_per_cohort"),

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import churn, cohorts, ltv
+from cohortlens.operators.sales import customer_months as reduce_to_customer_months
 from cohortlens.plans.io import output_location, read_back, write_table
 from cohortlens.sources import read_table
 
+SUITE_REPORTS = ("cohort_report", "monthly_churn", "customer_ltv", "cohort_ltv_summary")
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_lines")
@@ -126,3 +129,50 @@ def cohort_active_ltv_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_report_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.sort_by_cohort(cohorts.cohort_report_calendar(_lines(spark, tables_dir)))
+
+
+def suite_reports(months: DataFrame) -> dict[str, DataFrame]:
+    """The suite's reports, each derived from a customer-month table alone."""
+    return {
+        "cohort_report": cohorts.cohort_report_from_months(months),
+        "monthly_churn": churn.monthly_churn_from_months(months),
+        "customer_ltv": ltv.customer_ltv_from_months(months),
+        "cohort_ltv_summary": ltv.cohort_ltv_summary_from_months(months),
+    }
+
+
+def run_cohort_suite(
+    spark: SparkSession, lines: DataFrame, output_dir: str | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Scan the sale lines once and store the headline reports derived from that one scan.
+
+    The lines are reduced to the customer-month table (one row per customer
+    and sale month, with map-side partial aggregation), which is written to
+    ``<out>/customer_months`` and read back.  The cohort report, monthly
+    churn, customer LTV and cohort LTV summary are then computed from the
+    stored table and written beside it.  The raw lines are read by one job
+    only, and the written table also ends their lineage: a lost executor
+    while the reports run recomputes from the stored customer months, never
+    from the lines.
+
+    Returns one row per stored table (``output``, ``rows``) and the stored
+    tables by name.
+    """
+    base = output_location(spark, "cohort_suite", output_dir)
+    months = reduce_to_customer_months(lines)
+    write_table(months, f"{base}/customer_months")
+    stored_months = read_back(spark, f"{base}/customer_months", like=months)
+    derived = suite_reports(stored_months)
+    stored = {"customer_months": stored_months}
+    for name in SUITE_REPORTS:
+        write_table(derived[name], f"{base}/{name}")
+        stored[name] = read_back(spark, f"{base}/{name}", like=derived[name])
+    counts = None
+    for name, table in stored.items():
+        row = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts, stored
+
+
+def cohort_suite(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    return run_cohort_suite(spark, _lines(spark, tables_dir), output_dir)[0]
