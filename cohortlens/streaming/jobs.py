@@ -59,9 +59,28 @@ def stream_sales_clean(spark: SparkSession, tables_dir: str, output_dir: str | N
 # --- re-load removal ----------------------------------------------------------
 
 
-def run_dedup_lines(spark: SparkSession, source: StreamSource, output_dir: str) -> None:
-    """Emit each row_id once; seen ids live in the stream's state store across restarts."""
-    deduped = read_stream(spark, source).dropDuplicates(["row_id"]).select(*DEDUP_COLUMNS)
+def run_dedup_lines(
+    spark: SparkSession, source: StreamSource, output_dir: str, forget_after: str | None = None
+) -> None:
+    """Emit each row_id once; seen ids live in the stream's state store across restarts.
+
+    By default every seen id is kept, so a repeat is dropped however late it
+    arrives; the state then grows with the number of distinct ids.  With
+    ``forget_after`` (an interval such as ``"90 days"``) an id is kept only
+    until the ``loaded_at`` watermark has passed its first arrival by that
+    much: the state stays bounded, and a repeat loaded later than that is
+    emitted again.
+    """
+    stream = read_stream(spark, source)
+    if forget_after is None:
+        deduped = stream.dropDuplicates(["row_id"])
+    else:
+        deduped = (
+            stream.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
+            .withWatermark("_arrival", forget_after)
+            .dropDuplicatesWithinWatermark(["row_id"])
+        )
+    deduped = deduped.select(*DEDUP_COLUMNS)
     run_available(deduped.writeStream.format("parquet").option("path", f"{output_dir}/lines"), f"{output_dir}/_progress")
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs: fed in several files across a restart, they must equal the batch answers."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -14,6 +15,7 @@ from cohortlens.streaming import jobs
 from cohortlens.streaming.sources import StreamSource, read_batches
 from cohortlens.streaming.tables import read_keyed
 from cohortlens.sources import read_table
+from tests.conftest import order_lines_rows
 from tests.oracle import assert_matches
 
 
@@ -76,6 +78,46 @@ def test_dedup_lines(spark, staged):
     assert_matches(got, tables, "SELECT DISTINCT row_id, order_id, order_date, customer_id, product, sales, loaded_at FROM order_lines")
 
 
+def test_dedup_lines_with_bounded_state(spark, staged):
+    tables, root = staged
+
+    def bounded(spark, source, out):
+        jobs.run_dedup_lines(spark, source, out, forget_after="36500 days")
+
+    out = _run_twice(spark, root, "dedup_bounded", bounded)
+    got = spark.read.parquet(f"{out}/lines")
+    assert_matches(got, tables, "SELECT DISTINCT row_id, order_id, order_date, customer_id, product, sales, loaded_at FROM order_lines")
+
+
+def _repeat_feed(spark, root):
+    """Three arrival files (made-up rows): id 1 on Jan 1, again on Mar 1 after ids 2 and 3."""
+    arrivals = [
+        [(1, "2020-01-01"), (2, "2020-01-10")],
+        [(3, "2020-02-01")],
+        [(1, "2020-03-01")],
+    ]
+    for i, rows in enumerate(arrivals, 1):
+        made = [
+            {"row_id": r, "customer_id": 7, "order_date": "1/1/2020", "sales": "1.00",
+             "loaded_at": dt.datetime.fromisoformat(day)}
+            for r, day in rows
+        ]
+        order_lines_rows(spark, made).coalesce(1).write.parquet(f"{root}/stage/lines_{i}")
+
+
+@pytest.mark.parametrize("forget_after, expected_ids", [(None, [1, 2, 3]), ("1 day", [1, 1, 2, 3])])
+def test_dedup_forgets_ids_only_when_asked(spark, forget_after, expected_ids):
+    root = tempfile.mkdtemp(prefix="cohortlens-repeats-")
+    _repeat_feed(spark, root)
+    out = f"{root}/run/out"
+    for upto in (1, 2, 3):
+        landing = _feed(root, "run", upto, "lines")
+        source = StreamSource(landing, "order_lines", "lines_*.parquet", max_files_per_trigger=1)
+        jobs.run_dedup_lines(spark, source, out, forget_after=forget_after)
+    got = sorted(r.row_id for r in spark.read.parquet(f"{out}/lines").collect())
+    assert got == expected_ids
+
+
 def test_late_lines(spark, staged):
     tables, root = staged
     out = _run_twice(spark, root, "late", jobs.run_late_lines)
