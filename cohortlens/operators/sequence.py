@@ -11,10 +11,11 @@ any per-group task:
    giving every row its rank within the group's run in that partition, the
    first order value of that run and the order value of the row before it.
 3. Only the group that a partition starts with can continue from earlier
-   partitions.  One statistics row per partition (so at most the number of
-   shuffle partitions, a bound fixed by configuration, not by the data)
-   gives each such run its offset, its group's first value and the value
-   just before it.  That table is broadcast and applied to the rows.
+   partitions.  A second scan of the same sorted partitions emits one
+   summary row per partition (so at most the number of shuffle partitions,
+   a bound fixed by configuration, not by the data), which gives each such
+   run its offset, its group's first value and the value just before it.
+   That table is broadcast and applied to the rows.
 
 Both consumers of the range exchange read the same shuffle output, and the
 bounds are fixed once per job, so recomputing a lost task gives the same ranks.
@@ -28,7 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructField, StructType
 
 _G_NULL, _G, _PID = "_seq_group_null", "_seq_group", "_seq_pid"
 _RANK, _FIRST, _PREV = "_seq_local_rank", "_seq_run_first", "_seq_prev_local"
@@ -75,6 +76,64 @@ def _scan_partition(order_value: str, track: str):
     return scan
 
 
+_SUMMARY_SCHEMA = StructType(
+    [
+        StructField("pid", IntegerType()),
+        StructField("head_null", BooleanType()),
+        StructField("head_group", LongType()),
+        StructField("tail_null", BooleanType()),
+        StructField("tail_group", LongType()),
+        StructField("tail_count", LongType()),
+        StructField("tail_first", DateType()),
+        StructField("tail_last", DateType()),
+    ]
+)
+
+
+def _summarize_partition(order_value: str, track: str):
+    """Build the per-partition summary for ``mapInPandas``: one row per non-empty partition.
+
+    The row holds the group the partition starts with, and the group it ends
+    with together with that run's length, its first ``order_value`` and the
+    last ``track`` value.  Rows are sorted by group, so the rows of a batch's
+    last group are a suffix of the batch.
+    """
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid = head = tail = None  # tail: [group_null, group, count, first, last]
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            gn = pdf[_G_NULL].to_numpy(dtype=bool)
+            g = pdf[_G].to_numpy(dtype=np.int64)
+            if pid is None:
+                pid = int(pdf[_PID].iloc[0])
+                head = (bool(gn[0]), int(g[0]))
+            last = (bool(gn[-1]), int(g[-1]))
+            start = n - int(((gn == last[0]) & (g == last[1])).sum())
+            if start == 0 and tail is not None and (tail[0], tail[1]) == last:
+                tail[2] += n
+            else:
+                tail = [last[0], last[1], n - start, pdf[order_value].iloc[start], None]
+            tail[4] = pdf[track].iloc[-1]
+        if pid is not None:
+            yield pd.DataFrame(
+                {
+                    "pid": [pid],
+                    "head_null": [head[0]],
+                    "head_group": [head[1]],
+                    "tail_null": [tail[0]],
+                    "tail_group": [tail[1]],
+                    "tail_count": [tail[2]],
+                    "tail_first": [tail[3]],
+                    "tail_last": [tail[4]],
+                }
+            )
+
+    return summarize
+
+
 def sequence_within_groups(
     df: DataFrame,
     group: str,
@@ -110,47 +169,40 @@ def sequence_within_groups(
     )
     scanned = ranged.mapInPandas(_scan_partition(first_of, previous_of), out_schema)
 
-    # One row per partition: the group it starts with, and the group it ends
-    # with together with that run's length, first value and last tracked value.
-    stats = scanned.groupBy(_PID).agg(
-        F.min(F.struct(_G_NULL, _G)).alias("head"),
-        F.max(F.struct(F.col(_G_NULL), F.col(_G), F.col(_RANK), F.col(_FIRST), F.col(previous_of))).alias("tail"),
-    )
-    flat = stats.select(
-        F.col(_PID).alias("pid"),
-        F.col(f"head.{_G_NULL}").alias("head_null"),
-        F.col(f"head.{_G}").alias("head_group"),
-        F.col(f"tail.{_G_NULL}").alias("tail_null"),
-        F.col(f"tail.{_G}").alias("tail_group"),
-        F.col(f"tail.{_RANK}").alias("tail_count"),
-        F.col(f"tail.{_FIRST}").alias("tail_first"),
-        F.col(f"tail.{previous_of}").alias("tail_last"),
-    )
+    # One row per partition, from the same ranged rows (so the range exchange
+    # is shared): the group it starts with, and the group it ends with
+    # together with that run's length, first value and last tracked value.
+    flat = ranged.mapInPandas(_summarize_partition(first_of, previous_of), _SUMMARY_SCHEMA)
     by_tail = Window.partitionBy("tail_null", "tail_group").orderBy("pid")
     running = by_tail.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = flat.select(
-        (F.col("pid") + 1).alias("next_pid"),
-        F.col("tail_null").alias("c_null"),
-        F.col("tail_group").alias("c_group"),
-        F.sum("tail_count").over(running).alias("carried_count"),
-        F.first("tail_first").over(running).alias("carried_first"),
-        F.col("tail_last").alias("carried_last"),
+    runs = flat.select(
+        "pid",
+        "head_null",
+        "head_group",
+        "tail_null",
+        "tail_group",
+        F.sum("tail_count").over(running).alias("run_count"),
+        F.first("tail_first").over(running).alias("run_first"),
+        "tail_last",
     )
+    # A partition continues the run its predecessor ends with when it starts
+    # with that run's group.  The summary has at most one row per shuffle
+    # partition, so one window over all of it stays small, and the summary
+    # is read once.
+    before = Window.orderBy("pid")
     offsets = (
-        flat.join(
-            carried,
-            (F.col("pid") == F.col("next_pid"))
-            & (F.col("head_null") == F.col("c_null"))
-            & (F.col("head_group") == F.col("c_group")),
-        )
-        .select(
+        runs.select(
             F.col("pid").alias("o_pid"),
             F.col("head_null").alias("o_null"),
             F.col("head_group").alias("o_group"),
-            "carried_count",
-            "carried_first",
-            "carried_last",
+            F.lag("tail_null").over(before).alias("c_null"),
+            F.lag("tail_group").over(before).alias("c_group"),
+            F.lag("run_count").over(before).alias("carried_count"),
+            F.lag("run_first").over(before).alias("carried_first"),
+            F.lag("tail_last").over(before).alias("carried_last"),
         )
+        .where((F.col("o_null") == F.col("c_null")) & (F.col("o_group") == F.col("c_group")))
+        .drop("c_null", "c_group")
     )
     # ``offsets`` holds at most one row per shuffle partition: safe to broadcast.
     joined = scanned.join(F.broadcast(offsets), F.col(_PID) == F.col("o_pid"), "left")

@@ -1,5 +1,6 @@
 """Order ranks and previous months, including groups cut across many partitions."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -68,3 +69,41 @@ def test_enrichment_never_windows_raw_lines_by_customer(spark, data_root):
     # The only windows run over per-partition statistics, never over lines partitioned by customer.
     assert "hashpartitioning(customer_id" not in plan
     assert "rangepartitioning(_seq_group_null" in plan and "MapInPandas" in plan
+
+
+def test_ranks_across_many_partitions_and_small_batches(spark):
+    # Made-up lines: one customer owns four fifths of them, so with 40 range partitions and
+    # 7-row Arrow batches its run crosses many partition and batch boundaries.
+    rows = [(i, 7 if i % 5 else i % 4, f"{1 + i % 12}/{1 + i % 28}/{2019 + i % 3}", "1.00") for i in range(1, 2001)]
+    rows += [(3000, None, None, "2.00"), (3001, None, "1/1/2020", "2.00"), (3002, 7, "bad", "1.00")]
+    lines = order_lines_rows(spark, rows)
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        enriched = enrich.enriched_sales(lines).collect()
+        previous = enrich.previous_order_month(lines).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+    def parse(text):
+        try:
+            m, d, y = (int(x) for x in text.split("/"))
+            return dt.date(y, m, d)
+        except (AttributeError, ValueError):
+            return None
+
+    by_customer = {}
+    for row_id, customer, text, _ in rows:
+        by_customer.setdefault(customer, []).append((parse(text), row_id))
+    want_rank, want_prev = {}, []
+    for customer, items in by_customer.items():
+        items.sort(key=lambda x: (x[0] is None, x[0] or dt.date.min, x[1]))
+        months = [d.replace(day=1) if d else None for d, _ in items]
+        for rank, (_, row_id) in enumerate(items, 1):
+            want_rank[row_id] = rank
+        want_prev += [(customer, m, months[i - 1] if i else None) for i, m in enumerate(months)]
+    assert {r.row_id: r.order_rank for r in enriched} == want_rank
+    key = lambda t: (t[0] is None, t[0] or 0, t[1] is None, t[1] or dt.date.min, t[2] is None, t[2] or dt.date.min)
+    got_prev = sorted(((r.customer_id, r.order_month, r.previous_month) for r in previous), key=key)
+    assert got_prev == sorted(want_prev, key=key)
