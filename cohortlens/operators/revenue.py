@@ -274,35 +274,45 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     rank) and maps rank r of n to 1 + floor(5 (r - 1) / n).  The three
     measures are stacked into one (measure, value) column pair and ranked in a
     single distributed pass (``stacked_value_ranks``); no global window over
-    all customers is ever formed.
+    all customers is ever formed.  Recency is ranked on the day number of the
+    customer's last sale (older is worse), and the ranking also yields each
+    measure's row count (n) and largest value (the latest sale day), so the
+    lines are scanned once, with no scalar subquery and no join back to the
+    per-customer measures.
     """
     dated = with_sale_month(
         lines.where(F.col("customer_id").isNotNull()).select("customer_id", "order_date", "order_id", "sales")
     ).where(F.col("sale_date").isNotNull())
-    latest = dated.agg(F.max("sale_date")).scalar()
     measures = dated.groupBy("customer_id").agg(
-        F.datediff(latest, F.max("sale_date")).cast("long").alias("recency_days"),
+        F.unix_date(F.max("sale_date")).alias("last_day"),
         F.count_distinct("order_id").alias("frequency"),
         F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(28,2)").alias("monetary"),
     )
-    # Ascending order of ``value`` runs from worst to best: recency is negated.
+    # Ascending order of ``value`` runs from worst to best for every measure.
     stacked = measures.select(
         "customer_id",
         F.explode(
             F.array(
-                F.struct(F.lit("r").alias("measure"), (-F.col("recency_days")).cast("decimal(38,2)").alias("value")),
+                F.struct(F.lit("r").alias("measure"), F.col("last_day").cast("decimal(38,2)").alias("value")),
                 F.struct(F.lit("f").alias("measure"), F.col("frequency").cast("decimal(38,2)").alias("value")),
                 F.struct(F.lit("m").alias("measure"), F.col("monetary").cast("decimal(38,2)").alias("value")),
             )
         ).alias("mv"),
     ).select("customer_id", "mv.measure", "mv.value")
     ranks = stacked_value_ranks(stacked.select("measure", "value"))
-    n = measures.agg(F.count(F.lit(1))).scalar()
-    scored = stacked.join(ranks, ["measure", "value"]).groupBy("customer_id").agg(
-        *[F.max(F.when(F.col("measure") == m, _score(F.col("value_rank"), n))).alias(f"{m}_score") for m in "rfm"]
-    )
-    return measures.join(scored, "customer_id").select(
-        "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
+    ranked = stacked.join(ranks, ["measure", "value"])
+
+    def of(measure: str, value: Column) -> Column:
+        return F.max(F.when(F.col("measure") == measure, value))
+
+    scores = {m: of(m, _score(F.col("value_rank"), F.col("measure_rows"))).alias(f"{m}_score") for m in "rfm"}
+    return ranked.groupBy("customer_id").agg(
+        of("r", F.col("measure_max") - F.col("value")).cast("long").alias("recency_days"),
+        of("f", F.col("value")).cast("long").alias("frequency"),
+        of("m", F.col("value")).cast("decimal(28,2)").alias("monetary"),
+        scores["r"],
+        scores["f"],
+        scores["m"],
     )
 
 
@@ -313,6 +323,8 @@ def stacked_value_ranks(values: DataFrame) -> DataFrame:
     (measure, value); each partition's running counts plus the totals of the
     same measure in earlier partitions (one row per partition and measure, a
     bound fixed by configuration) give ``1 + rows ordered before the value``.
+    The same small table gives each measure's row count (``measure_rows``)
+    and largest value (``measure_max``).
     """
     spark = values.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -324,14 +336,25 @@ def stacked_value_ranks(values: DataFrame) -> DataFrame:
     )
     within = Window.partitionBy("pid", "measure").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("before_in_part", F.coalesce(F.sum("n").over(within), F.lit(0)))
-    part_totals = counts.groupBy("pid", "measure").agg(F.sum("n").alias("part_n"))
+    part_totals = counts.groupBy("pid", "measure").agg(F.sum("n").alias("part_n"), F.max("value").alias("part_max"))
     earlier = Window.partitionBy("measure").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("measure")
     offsets = part_totals.select(
-        "pid", "measure", F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("before_part")
+        "pid",
+        "measure",
+        F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("before_part"),
+        F.sum("part_n").over(whole).alias("measure_rows"),
+        F.max("part_max").over(whole).alias("measure_max"),
     )
     return (
         local.join(F.broadcast(offsets), ["pid", "measure"])  # at most partitions x measures rows
-        .select("measure", "value", (F.col("before_part") + F.col("before_in_part") + 1).alias("value_rank"))
+        .select(
+            "measure",
+            "value",
+            (F.col("before_part") + F.col("before_in_part") + 1).alias("value_rank"),
+            "measure_rows",
+            "measure_max",
+        )
     )
 
 
