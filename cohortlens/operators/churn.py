@@ -63,8 +63,10 @@ def monthly_churn_from_months(cm: DataFrame, observable_only: bool = False) -> D
         .withColumn("churn_rate_pct", rounded_pct("churn_clients", "active_clients"))
     )
     if observable_only:
-        latest = cm.agg(F.max("order_month")).scalar()
-        out = out.where(F.col("order_month") < latest)
+        # One row per calendar month, so a window over the whole result stays
+        # small and the latest month needs no second pass over the lines.
+        latest = F.max("order_month").over(Window.partitionBy())
+        out = out.withColumn("_latest", latest).where(F.col("order_month") < F.col("_latest")).drop("_latest")
     return out
 
 
