@@ -22,14 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import map_batches, mix, run_hashes, word_hashes
-from cohortlens.session import ensure_checkpoint_dir
+from cohortlens.plans.io import read_back, write_table
+from cohortlens.session import new_output_dir
 
 SHINGLE = 5
 PERCENT = 75
-FREQUENT = 200_000  # a shingle is frequent if it makes up more than one in this many of all
+FREQUENT = 2_000_000  # a shingle is frequent if it makes up more than one in this many of all
 BATCH_SHINGLES = 1 << 21
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read again: later steps start from there."""
+    path = new_output_dir(df.sparkSession, "similar_groups")
+    write_table(df, path)
+    return read_back(df.sparkSession, path, df)
+
+
 def shingles(text: bytes | None, words: int = SHINGLE) -> np.ndarray:
     """Sorted distinct hashes of runs of lower-case words; a shorter text is one run."""
     hashes = word_hashes((text or b"").lower())
@@ -61,10 +69,9 @@ def _frequent(docs: DataFrame) -> np.ndarray:
         if held:
             yield counted()
 
-    ensure_checkpoint_dir(docs.sparkSession)
-    counts = (
+    counts = stored(
         docs.select("text").mapInArrow(run, "shingle long, n long, total long")
-        .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
+        .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
     total = counts.agg(F.sum("total")).first()[0] or 0
     rows = counts.where(F.col("n") > max(3, total // FREQUENT)).select("shingle").toPandas()
@@ -110,15 +117,15 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the groups ``doc_id, grp`` that links connect; the smallest id names a group."""
     name = lambda side: groups.select(F.col("doc_id").alias(side), F.col("grp").alias(f"{side}_grp"))
-    edges = (
+    edges = stored(
         links.join(name("a"), "a").join(name("b"), "b")
         .select(F.greatest("a_grp", "b_grp").alias("u"), F.least("a_grp", "b_grp").alias("v"))
-        .where("u <> v").distinct().checkpoint()
+        .where("u <> v").distinct()
     )
     roots = connect(edges)
-    return (
+    return stored(
         groups.join(roots, F.col("grp") == F.col("node"), "left")
-        .select("doc_id", F.coalesce("root", "grp").alias("grp")).checkpoint()
+        .select("doc_id", F.coalesce("root", "grp").alias("grp"))
     )
 
 
@@ -133,7 +140,7 @@ def connect(edges: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
-        following = small.where("u <> v").distinct().checkpoint()
+        following = stored(small.where("u <> v").distinct())
         if following.exceptAll(edges).isEmpty() and edges.exceptAll(following).isEmpty():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         edges = following
@@ -150,22 +157,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Texts without words, null ones too, link with nothing.  Ids must be unique and not null; an
     empty table gives an empty result.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = _sets(docs, _frequent(docs)).checkpoint()
+    sets = stored(_sets(docs, _frequent(docs)))
     classes = sets.where("n > 0").groupBy("content", "n").agg(F.min("doc_id").alias("first"))
-    first = sets.select("doc_id", "n", "content").join(classes, ["content", "n"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("first")
-    ).checkpoint()
+    first = stored(
+        sets.select("doc_id", "n", "content").join(classes, ["content", "n"], "left")
+        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("first"))
+    )
     entries = (
         sets.join(first.where("doc_id = first").select("doc_id"), "doc_id")
         .select("doc_id", "n", F.explode("prefix").alias("shingle"))
     )
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
-    lists = entries.join(shared, "shingle").checkpoint()
+    lists = stored(entries.join(shared, "shingle"))
     listed = lists.select("doc_id").distinct()
-    texts = docs.join(listed, "doc_id").checkpoint()
-    groups = listed.select("doc_id", F.col("doc_id").alias("grp")).checkpoint()
+    texts = stored(docs.join(listed, "doc_id"))
+    groups = stored(listed.select("doc_id", F.col("doc_id").alias("grp")))
 
     turn, merged = 0, True
     while True:
@@ -174,7 +181,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("sets"),
             F.min_by(F.struct("doc_id", "n", "grp"), F.xxhash64("doc_id", F.lit(turn))).alias("head"),
         ).where("low <> high")
-        open_lists = open_lists.join(several, "shingle").drop("low", "high").checkpoint()
+        open_lists = stored(open_lists.join(several, "shingle").drop("low", "high"))
         # Lists of few sets are compared in full; in longer ones a set first meets the representative.
         finish = not merged or open_lists.where("sets > 8").isEmpty()
         if finish:
@@ -186,7 +193,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             pairs = open_lists.where("grp <> head.grp").where(_compatible(F.col("n"), F.col("head.n"))).select(
                 F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")
             )
-        links = _links(pairs.distinct(), texts).checkpoint()
+        links = stored(_links(pairs.distinct(), texts))
         merged = not links.isEmpty()
         if merged:
             groups = _regroup(groups, links)

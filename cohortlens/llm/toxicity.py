@@ -32,6 +32,7 @@ EDGES = re.compile(r"^[^\w@$!|+]+|[^\w$@]+$")
 
 TRAIN_ROWS = 10_000  # labelled documents that the lexicon is learned from, at most
 CERTAINTY = 2.5  # standard errors that a word's toxic share must lie above one half
+MIN_SHARE = 0.9  # toxic share of the texts with a telling word
 CACHE = 400_000  # words whose scores a task remembers
 
 LETTERS = 28  # none, a to z, any other letter
@@ -147,7 +148,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, model: np.ndarray, rows: i
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("clean") + F.col("toxic")).alias("n"))
         .select("word", share.alias("share"), sure.alias("sure"))
-        .where("sure > 0.5 or word = ''")
+        .where((F.col("sure") > 0.5) & (F.col("share") >= MIN_SHARE) | (F.col("word") == ""))
         .collect()
     )
     weights = {row.word: row.sure for row in found if row.word}
