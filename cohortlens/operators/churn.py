@@ -168,13 +168,3 @@ NEXT_CALENDAR_MONTH_SQL = f"""
 WITH {SALE_MONTHS_CTE}
 SELECT customer_id, order_month, (order_month + INTERVAL 1 MONTH)::DATE AS next_month FROM sale_months
 """
-
-RETURNED_NEXT_MONTH_SQL = f"""
-WITH {SALE_MONTHS_CTE},
-pairs AS (SELECT DISTINCT customer_id, order_month FROM sale_months WHERE customer_id IS NOT NULL)
-SELECT s.customer_id, s.order_month AS current_month, (s.order_month + INTERVAL 1 MONTH)::DATE AS next_month,
-       CASE WHEN EXISTS (SELECT 1 FROM pairs q WHERE q.customer_id = s.customer_id
-                         AND q.order_month = (s.order_month + INTERVAL 1 MONTH)::DATE) THEN 1 ELSE 0 END::INTEGER
-           AS returned_next_month
-FROM sale_months s
-"""

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from cohortlens.operators import cohorts, enrich, prepare
+from cohortlens.operators import churn, cohorts, enrich, prepare
 from cohortlens.plans import prepare_jobs
 from cohortlens.sources import read_table
 from tests.oracle import assert_matches
@@ -65,3 +65,49 @@ def test_undated_rows_in_steps(null_lines):
     assert nxt[(jan, None)].next_month_active_clients is None
     zero = nxt[(date(2020, 3, 1), 1)]
     assert zero.active_clients == 0 and zero.churn_rate is None and zero.retention_rate is None
+
+
+JAN, FEB, MAR, DEC = (date(2020, m, 1) for m in (1, 2, 3, 12))
+
+
+def test_cohort_steps_by_hand(core_lines):
+    # Cohort, month index: sales, buyers, buyers in the next observed month, average value so far.
+    expected = {
+        (JAN, 0): (360, 3, 1, 120), (JAN, 1): (30, 1, 2, 180), (JAN, 3): (60, 2, 1, 220), (JAN, 13): (5, 1, None, 205),
+        (FEB, 0): (60, 1, 1, 60), (FEB, 1): (-15, 1, None, 45), (DEC, 0): (80, 1, 1, 80), (DEC, 1): (25, 1, None, 105),
+    }
+    by_key = lambda df: {(r.acquisition_month, r.month_index): r for r in df.collect()}
+    activity, following = by_key(cohorts.cohort_sales_and_activity(core_lines)), by_key(cohorts.cohort_next_active(core_lines))
+    rates, values = by_key(cohorts.cohort_churn_retention(core_lines)), by_key(cohorts.cohort_active_ltv_avg(core_lines))
+    assert expected.keys() == activity.keys() == following.keys() == rates.keys() == values.keys()
+    for key, (sales, buyers, later, value) in expected.items():
+        assert (activity[key].cohort_monthly_sales, activity[key].active_clients) == (sales, buyers)
+        assert (following[key].active_clients, following[key].next_month_active_clients) == (buyers, later)
+        assert values[key].avg_ltv_real == pytest.approx(value)
+        if later is None:
+            assert (rates[key].churn, rates[key].churn_rate, rates[key].retention_rate) == (None, None, None)
+        else:
+            assert rates[key].churn == buyers - later
+            assert rates[key].churn_rate == pytest.approx((buyers - later) / buyers)
+            assert rates[key].retention_rate == pytest.approx(later / buyers)
+
+
+def test_average_value_with_missing_parts(null_lines):
+    found = {(r.acquisition_month, r.month_index): r.avg_ltv_real for r in cohorts.cohort_active_ltv_avg(null_lines).collect()}
+    # Customer 2 has no amount and does not lower the average; undated sales come last.
+    assert found == {(JAN, 0): 10, (JAN, None): 15, (MAR, 0): 7, (MAR, 1): 10}
+
+
+def test_returns_by_hand(core_lines, null_lines):
+    rows = lambda df: sorted((r.customer_id or 0, str(r.current_month), str(r.next_month), r.returned_next_month) for r in churn.returned_next_month(df).collect())
+    assert rows(core_lines) == [
+        (1, "2020-01-01", "2020-02-01", 1), (1, "2020-01-01", "2020-02-01", 1), (1, "2020-02-01", "2020-03-01", 0),
+        (1, "2020-04-01", "2020-05-01", 0), (1, "2021-02-01", "2021-03-01", 0), (2, "2020-01-01", "2020-02-01", 0),
+        (2, "2020-04-01", "2020-05-01", 0), (3, "2020-01-01", "2020-02-01", 0), (4, "2020-02-01", "2020-03-01", 1),
+        (4, "2020-03-01", "2020-04-01", 0), (5, "2020-12-01", "2021-01-01", 1), (5, "2021-01-01", "2021-02-01", 0),
+    ]
+    # A missing customer never returns, and an undated line has no next month.
+    assert rows(null_lines) == [
+        (0, "2020-03-01", "2020-04-01", 0), (0, "2020-04-01", "2020-05-01", 0), (1, "2020-01-01", "2020-02-01", 0),
+        (1, "None", "None", 0), (2, "2020-01-01", "2020-02-01", 0),
+    ]
