@@ -1,4 +1,4 @@
-"""Run a function over the texts of a DataFrame, one Arrow batch at a time."""
+"""Run a function over the texts of a DataFrame, one Arrow batch at a time, and store steps."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortlens.plans.io import read_back, write_table
+from cohortlens.session import new_output_dir
+
 # A handler gets one list per selected column and returns one list per output column.
 Handler = Callable[..., Sequence[Sequence]]
 
@@ -36,6 +39,13 @@ def map_batches(df: DataFrame, columns: list[Column], schema: str, start: Callab
     return df.select(*(c.alias(f"c{i}") for i, c in enumerate(columns))).mapInArrow(run, schema)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read again: later steps start from there."""
+    path = new_output_dir(df.sparkSession, "corpus_steps")
+    write_table(df, path)
+    return read_back(df.sparkSession, path, df)
+
+
 def word_hashes(text: bytes | None) -> np.ndarray:
     """64-bit hashes of the words between ASCII white space, in order; a null text has none."""
     words = (text or b"").split()

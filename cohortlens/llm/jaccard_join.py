@@ -4,12 +4,13 @@ Every set is listed under a prefix of its shingles, rarest first, which is long
 similar sets share a list.  Set relations then spare most comparisons:
 
 * equal sets are one class and are compared once;
+* the places of a shared shingle in two sets bound what they can still have in common: the smaller
+  set must hold it early, so late entries skip each other, and lists of late entries are dropped;
 * in each list, sets are first compared with one representative, and a set that links to it takes
-  over its group: members of one group need no comparison with each other;
-* of two groups in a list only sets of compatible sizes are compared, others are skipped in blocks.
+  over its group: members of one group need no comparison with each other.
 
-Comparisons with representatives are repeated with others until few pairs are left; all of these
-are then compared, so no link between groups is lost.
+Comparisons with representatives are repeated with others until they have cost as much as comparing
+all open pairs, or link nothing more; then all these pairs are compared, so no link is lost.
 """
 
 from __future__ import annotations
@@ -21,21 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import map_batches, mix, run_hashes, word_hashes
-from cohortlens.plans.io import read_back, write_table
-from cohortlens.session import new_output_dir
+from cohortlens.llm.batches import map_batches, mix, run_hashes, stored, word_hashes
 
 SHINGLE = 5
 PERCENT = 75
 FREQUENT = 2_000_000  # a shingle is frequent if it makes up more than one in this many of all
 BATCH_SHINGLES = 1 << 21
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """The rows, written to the shared folder and read again: later steps start from there."""
-    path = new_output_dir(df.sparkSession, "similar_groups")
-    write_table(df, path)
-    return read_back(df.sparkSession, path, df)
+FULL_COST = 100  # comparing two listed sets costs a hundredth of a set's part in one more turn
 
 
 def shingles(text: bytes | None, words: int = SHINGLE) -> np.ndarray:
@@ -44,8 +37,8 @@ def shingles(text: bytes | None, words: int = SHINGLE) -> np.ndarray:
     return np.unique(run_hashes(hashes, min(words, len(hashes)))) if len(hashes) else np.empty(0, np.uint64)
 
 
-def _frequent(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of frequent shingles, ``FREQUENT`` at most; they only serve to order sets."""
+def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of frequent shingles, ``FREQUENT`` at most, and counts; they only order sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -74,18 +67,22 @@ def _frequent(docs: DataFrame) -> np.ndarray:
         .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
     total = counts.agg(F.sum("total")).first()[0] or 0
-    rows = counts.where(F.col("n") > max(3, total // FREQUENT)).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+    rows = counts.where(F.col("n") > max(3, total // FREQUENT)).select("shingle", "n").toPandas()
+    found, n = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    order = np.argsort(found)
+    return found[order], n[order]
 
 
-def _sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _sets(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
     """``doc_id, n, content, prefix``: size and hash of each set, and the shingles that list it."""
 
     def start():
+        known, times = np.append(frequent, np.uint64(2**64 - 1)), np.append(counts, 0)
+
         def describe(text: bytes | None) -> tuple[int, int, list[int]]:
             found = shingles(text)
-            often = np.isin(found, frequent, assume_unique=True)
-            ordered = np.concatenate([found[~often], found[often]])
+            at = np.searchsorted(frequent, found)
+            ordered = found[np.argsort(np.where(known[at] == found, times[at], 0), kind="stable")]
             content = int(mix(found).sum(dtype=np.uint64).view(np.int64)) if len(found) else 0
             prefix = ordered[: len(found) - -(-PERCENT * len(found) // 100) + 1]
             return len(found), content, prefix.view(np.int64)
@@ -146,8 +143,12 @@ def connect(edges: DataFrame) -> DataFrame:
         edges = following
 
 
-def _compatible(a: Column, b: Column) -> Column:
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _may_link(a: str, b: str) -> Column:
+    """Whether two sets that hold a shingle at the places ``at``, and none before, can be similar."""
+    return F.expr(
+        f"{100 + PERCENT} * least({a}n - {a}at, {b}n - {b}at) >= {PERCENT} * ({a}n + {b}n)"
+        f" and 100 * least({a}n, {b}n) >= {PERCENT} * greatest({a}n, {b}n)"
+    )
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,7 +159,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = stored(_sets(docs, _frequent(docs)))
+    sets = stored(_sets(docs, *_frequent(docs)))
     classes = sets.where("n > 0").groupBy("content", "n").agg(F.min("doc_id").alias("first"))
     first = stored(
         sets.select("doc_id", "n", "content").join(classes, ["content", "n"], "left")
@@ -166,31 +167,37 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     entries = (
         sets.join(first.where("doc_id = first").select("doc_id"), "doc_id")
-        .select("doc_id", "n", F.explode("prefix").alias("shingle"))
+        .select("doc_id", "n", F.posexplode("prefix").alias("at", "shingle"))
+        .withColumn("early", F.expr(f"{100 + PERCENT} * (n - at) >= {2 * PERCENT} * n"))
     )
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
-    lists = stored(entries.join(shared, "shingle"))
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("sets"), F.max("early").alias("early"))
+    lists = stored(entries.join(shared.where("sets > 1 and early").select("shingle"), "shingle"))
     listed = lists.select("doc_id").distinct()
     texts = stored(docs.join(listed, "doc_id"))
     groups = stored(listed.select("doc_id", F.col("doc_id").alias("grp")))
 
-    turn, merged = 0, True
+    spent, turn, merged = 0, 0, True
     while True:
         open_lists = lists.join(groups, "doc_id")
+        head = F.struct("doc_id", "n", "at", "grp")
         several = open_lists.groupBy("shingle").agg(
             F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("sets"),
-            F.min_by(F.struct("doc_id", "n", "grp"), F.xxhash64("doc_id", F.lit(turn))).alias("head"),
+            F.count_if("early").alias("heads"),
+            F.min_by(head, F.when(F.col("early"), F.xxhash64("doc_id", F.lit(turn)))).alias("head"),
         ).where("low <> high")
         open_lists = stored(open_lists.join(several, "shingle").drop("low", "high"))
-        # Lists of few sets are compared in full; in longer ones a set first meets the representative.
-        finish = not merged or open_lists.where("sets > 8").isEmpty()
+        each, full = open_lists.agg(F.count("*"), F.coalesce(F.sum("heads"), F.lit(0))).first()
+        spent += FULL_COST * each
+        finish = not merged or full <= spent
         if finish:
-            other = open_lists.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "n", "grp")))
-            pairs = open_lists.join(other, "shingle").where("doc_id < b_doc_id and grp <> b_grp").where(
-                _compatible(F.col("n"), F.col("b_n"))
-            ).select(F.col("doc_id").alias("a"), F.col("b_doc_id").alias("b"))
+            other = open_lists.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "n", "at", "grp")))
+            pairs = (
+                open_lists.where("early").join(other, "shingle")
+                .where("doc_id <> b_doc_id and grp <> b_grp and n <= b_n").where(_may_link("", "b_"))
+                .select(F.least("doc_id", "b_doc_id").alias("a"), F.greatest("doc_id", "b_doc_id").alias("b"))
+            )
         else:
-            pairs = open_lists.where("grp <> head.grp").where(_compatible(F.col("n"), F.col("head.n"))).select(
+            pairs = open_lists.where("grp <> head.grp").where(_may_link("", "head.")).select(
                 F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")
             )
         links = stored(_links(pairs.distinct(), texts))
