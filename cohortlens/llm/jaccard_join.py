@@ -6,6 +6,8 @@ similar sets share a list.  Set relations then spare most comparisons:
 * equal sets are one class and are compared once;
 * the places of a shared shingle in two sets bound what they can still have in common: the smaller
   set must hold it early, so late entries skip each other, and lists of late entries are dropped;
+* a set's bitmap tells for each part of the hashes whether it holds an odd number of them; bits that
+  differ between two sets stand for shingles that only one has, which rules out most other pairs;
 * in each list, sets are first compared with one representative, and a set that links to it takes
   over its group: members of one group need no comparison with each other.
 
@@ -28,7 +30,8 @@ SHINGLE = 5
 PERCENT = 75
 FREQUENT = 2_000_000  # a shingle is frequent if it makes up more than one in this many of all
 BATCH_SHINGLES = 1 << 21
-FULL_COST = 100  # comparing two listed sets costs a hundredth of a set's part in one more turn
+BITMAP = 4  # 64-bit numbers in the bitmap of a set
+FULL_COST = 40  # comparing two listed sets costs a fortieth of a set's part in one more turn
 
 
 def shingles(text: bytes | None, words: int = SHINGLE) -> np.ndarray:
@@ -74,23 +77,24 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sets(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """``doc_id, n, content, prefix``: size and hash of each set, and the shingles that list it."""
+    """``doc_id, n, content, bits, prefix``: size, hash and bitmap of each set, and the shingles that list it."""
 
     def start():
         known, times = np.append(frequent, np.uint64(2**64 - 1)), np.append(counts, 0)
 
-        def describe(text: bytes | None) -> tuple[int, int, list[int]]:
+        def describe(text: bytes | None) -> tuple[int, int, np.ndarray, np.ndarray]:
             found = shingles(text)
             at = np.searchsorted(frequent, found)
             ordered = found[np.argsort(np.where(known[at] == found, times[at], 0), kind="stable")]
             content = int(mix(found).sum(dtype=np.uint64).view(np.int64)) if len(found) else 0
             prefix = ordered[: len(found) - -(-PERCENT * len(found) // 100) + 1]
-            return len(found), content, prefix.view(np.int64)
+            odd = np.bincount((found % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
+            return len(found), content, np.packbits(odd.astype(bool)).view(np.int64), prefix.view(np.int64)
 
-        return lambda ids, texts: (ids, *(zip(*map(describe, texts)) if texts else [[]] * 3))
+        return lambda ids, texts: (ids, *(zip(*map(describe, texts)) if texts else [[]] * 4))
 
     columns = [F.col("doc_id"), F.col("text")]
-    return map_batches(docs, columns, "doc_id long, n long, content long, prefix array<long>", start)
+    return map_batches(docs, columns, "doc_id long, n long, content long, bits array<long>, prefix array<long>", start)
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge the groups ``doc_id, grp`` that links connect; the smallest id names a group."""
+    """Merge the groups ``doc_id, bits, grp`` that links connect; the smallest id names a group."""
     name = lambda side: groups.select(F.col("doc_id").alias(side), F.col("grp").alias(f"{side}_grp"))
     edges = stored(
         links.join(name("a"), "a").join(name("b"), "b")
@@ -122,7 +126,7 @@ def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
     roots = connect(edges)
     return stored(
         groups.join(roots, F.col("grp") == F.col("node"), "left")
-        .select("doc_id", F.coalesce("root", "grp").alias("grp"))
+        .select("doc_id", "bits", F.coalesce("root", "grp").alias("grp"))
     )
 
 
@@ -145,9 +149,11 @@ def connect(edges: DataFrame) -> DataFrame:
 
 def _may_link(a: str, b: str) -> Column:
     """Whether two sets that hold a shingle at the places ``at``, and none before, can be similar."""
+    differing = " + ".join(f"bit_count({a}bits[{i}] ^ {b}bits[{i}])" for i in range(BITMAP))
     return F.expr(
         f"{100 + PERCENT} * least({a}n - {a}at, {b}n - {b}at) >= {PERCENT} * ({a}n + {b}n)"
         f" and 100 * least({a}n, {b}n) >= {PERCENT} * greatest({a}n, {b}n)"
+        f" and {100 + PERCENT} * ({differing}) <= {100 - PERCENT} * ({a}n + {b}n)"
     )
 
 
@@ -174,12 +180,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = stored(entries.join(shared.where("sets > 1 and early").select("shingle"), "shingle"))
     listed = lists.select("doc_id").distinct()
     texts = stored(docs.join(listed, "doc_id"))
-    groups = stored(listed.select("doc_id", F.col("doc_id").alias("grp")))
+    groups = stored(sets.join(listed, "doc_id").select("doc_id", "bits", F.col("doc_id").alias("grp")))
 
     spent, turn, merged = 0, 0, True
     while True:
         open_lists = lists.join(groups, "doc_id")
-        head = F.struct("doc_id", "n", "at", "grp")
+        head = F.struct("doc_id", "n", "at", "grp", "bits")
         several = open_lists.groupBy("shingle").agg(
             F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("sets"),
             F.count_if("early").alias("heads"),
@@ -190,7 +196,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         spent += FULL_COST * each
         finish = not merged or full <= spent
         if finish:
-            other = open_lists.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "n", "at", "grp")))
+            other = open_lists.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "n", "at", "grp", "bits")))
             pairs = (
                 open_lists.where("early").join(other, "shingle")
                 .where("doc_id <> b_doc_id and grp <> b_grp and n <= b_n").where(_may_link("", "b_"))
