@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import map_batches, run_hashes, word_hashes
+from cohortlens.llm.batches import map_batches, run_hashes, stored, word_hashes
 
 LENGTH = 20  # words of a passage
 SEED = 5  # words of an anchor
+FREQUENT = 10_000  # an anchor is frequent if it holds more than one in this many of all places
 
 
 def anchors(words: np.ndarray, length: int = LENGTH, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
@@ -62,24 +63,41 @@ def _windows(words: np.ndarray, marks: list[int] | None, length: int, seed: int)
 def _extend(marked: DataFrame, length: int, seed: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found, owners, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for doc_id, text, marks in zip(
                 batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()
             ):
                 if marks:
                     words = word_hashes(text)
                     starts = _windows(words, marks, length, seed)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(run_hashes(words, length)[starts].view(np.int64)),
-                            pa.array(np.full(len(starts), doc_id, np.int64)),
-                            pa.array(starts.astype(np.int32)),
-                        ],
-                        names=["passage", "doc_id", "start"],
-                    )
+                    found.append(run_hashes(words, length)[starts])
+                    owners.append(np.full(len(starts), doc_id, np.int64))
+                    places.append(starts)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate(found).view(np.int64)),
+                    pa.array(np.concatenate(owners)),
+                    pa.array(np.concatenate(places).astype(np.int32)),
+                ],
+                names=["passage", "doc_id", "start"],
+            )
 
     return marked.mapInArrow(run, "passage long, doc_id long, start int")
 
 
+def _repeated(seeds: DataFrame) -> DataFrame:
+    """The places of anchors that occur more than once.
+
+    The few frequent anchors, fewer than ``FREQUENT``, are looked up where their places lie, so no
+    task gets all places of one anchor.
+    """
+    counts = stored(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"))
+    often = F.col("n") > seeds.count() / FREQUENT
+    frequent = F.broadcast(counts.where(often).select("seed"))
+    rare = seeds.join(frequent, "seed", "left_anti").join(counts.where(~often).select("seed"), "seed")
+    return seeds.join(frequent, "seed").unionByName(rare)
+
+
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, seed: int = SEED
 ) -> DataFrame:
@@ -90,9 +108,8 @@ def remove_repeats(
     texts have no words; an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    seeds = _seeds(texts, length, seed)
-    repeated = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    marks = seeds.join(repeated, "seed").groupBy("doc_id").agg(F.collect_list("at").alias("marks"))
+    seeds = stored(_seeds(texts, length, seed))
+    marks = _repeated(seeds).groupBy("doc_id").agg(F.collect_list("at").alias("marks"))
     marked = texts.join(marks, "doc_id", "left")
     firsts = (
         _extend(marked, length, seed)
