@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the cohort-by-month report, store it as a table and return it.
 
-    The report is written with overwrite semantics, so rerunning after a stop
-    replaces the table with the same rows.
+    Every run writes a new folder, below ``output_dir`` if given, and returns
+    its rows.  A rerun after a stop therefore gives the same table, and nothing
+    that an earlier run left is read or replaced.
     """
     report = cohorts.cohort_report(_lines(spark, tables_dir))
-    path = output_location(spark, "cohort_report", output_dir)
+    path = f"{output_location(spark, 'cohort_report', output_dir)}/{uuid.uuid4().hex}"
     write_table(report, path)
     return cohorts.sort_by_cohort(read_back(spark, path, like=report))
 

@@ -256,18 +256,21 @@ def run_daily_revenue(spark: SparkSession, source: StreamSource, output_dir: str
 
     The watermark trails the latest sale time seen by ``allowed_lateness``;
     lines for a day whose window has already closed are dropped, and each
-    closed window is appended once.
+    closed window is appended once.  Days are counted in UTC throughout, so the
+    session's time zone does not shift them.
     """
+    midnight = F.timestamp_seconds(F.unix_date(sale_date("order_date")).cast("long") * 86400)
     dated = (
         read_stream(spark, source)
-        .withColumn("sale_time", sale_date("order_date").cast("timestamp"))
+        .withColumn("sale_time", midnight)
         .where(F.col("sale_time").isNotNull())
         .withWatermark("sale_time", allowed_lateness)
     )
     daily = dated.groupBy(F.window("sale_time", "1 day")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales").cast("decimal(28,2)").alias("sales_total")
     )
-    flat = daily.select(F.to_date(F.col("window.start")).alias("sale_day"), "lines", "sales_total")
+    day = F.date_from_unix_date((F.unix_seconds("window.start") / 86400).cast("int"))
+    flat = daily.select(day.alias("sale_day"), "lines", "sales_total")
     run_available(
         flat.writeStream.outputMode("append").format("parquet").option("path", f"{output_dir}/daily"),
         f"{output_dir}/_progress",
