@@ -1,8 +1,8 @@
 """Judge texts by how well they compress, beside a few counts.
 
 Repetitive text compresses far better than prose, and random characters hardly at all.  The ratio
-of compressed to plain size is taken over the whole text and over fixed chunks of it, so a long
-page of prose does not hide a stretch of filler or noise.  Short texts compress worse by nature:
+of compressed to plain size is taken over the whole text and over fixed chunks of it; one chunk of
+filler or noise rejects a text, however much prose surrounds it.  Short texts compress worse by nature:
 each band of lengths has its own limits.
 """
 
@@ -19,23 +19,33 @@ from cohortlens.llm.batches import map_batches
 
 
 class Band(NamedTuple):
-    """Limits of the compression ratio for texts of up to ``size`` bytes."""
+    """Limits of the compression ratio for texts of up to ``size`` bytes.
+
+    ``highest_wide`` holds for scripts of several bytes a character, which compress less than others.
+    """
 
     size: float
     lowest: float
     highest: float
+    highest_wide: float
 
 
-# Texts under 256 bytes are judged by their counts alone: the ratio says little about them.
+# Texts under 256 bytes are judged by their counts alone: the ratio says little about them.  The
+# upper limits lie near the highest ratios of real prose and documentation in many languages; from
+# 1536 bytes on, words of random letters and digits exceed them.
 WHOLE_BANDS = (
-    Band(256, 0.0, 9.0),
-    Band(1024, 0.15, 0.90),
-    Band(4096, 0.10, 0.80),
-    Band(float("inf"), 0.06, 0.75),
+    Band(256, 0.0, 9.0, 9.0),
+    Band(384, 0.15, 0.90, 9.0),
+    Band(512, 0.15, 0.84, 1.00),
+    Band(768, 0.15, 0.80, 0.95),
+    Band(1024, 0.15, 0.74, 0.90),
+    Band(1536, 0.10, 0.70, 0.86),
+    Band(2048, 0.10, 0.65, 0.80),
+    Band(4096, 0.10, 0.63, 0.75),
+    Band(float("inf"), 0.06, 0.57, 0.65),
 )
 CHUNK_BYTES = 4096
-CHUNK_BAND = Band(CHUNK_BYTES, 0.05, 0.85)
-BAD_CHUNKS = 0.5  # share of full chunks outside their band that rejects a text
+CHUNK_BANDS = (Band(CHUNK_BYTES, 0.05, 0.57, 0.65),)
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
@@ -59,20 +69,17 @@ def counts(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), characters, sum(map(text.count, (bytes([s]) for s in SYMBOLS))), len(lines) - len(set(lines)), repeated
 
 
-def ratios(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, list[float]]:
-    """Compressed to plain size of the whole text and of each full chunk."""
-    if not text:
-        return 1.0, []
-    whole = len(compressor.compress(text)) / len(text)
-    full = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES) if len(text) > CHUNK_BYTES else ()
-    return whole, [len(compressor.compress(text[i : i + CHUNK_BYTES])) / CHUNK_BYTES for i in full]
+def chunks(text: bytes) -> list[bytes]:
+    """The chunks of a text that is longer than one; the last ends with the text."""
+    last = len(text) - CHUNK_BYTES
+    return [text[i : i + CHUNK_BYTES] for i in (*range(0, last, CHUNK_BYTES), last)] if last > 0 else []
 
 
-def within_bands(size: int, whole: float, chunks: list[float]) -> bool:
-    """Whether the whole text and enough of its chunks lie inside their bands."""
-    band = next(b for b in WHOLE_BANDS if size <= b.size)
-    bad = sum(not CHUNK_BAND.lowest <= r <= CHUNK_BAND.highest for r in chunks)
-    return band.lowest <= whole <= band.highest and bad <= BAD_CHUNKS * len(chunks)
+def within(bands: tuple[Band, ...], text: bytes, ratio: float) -> bool:
+    """Whether the compression ratio of a text lies inside the band of its length."""
+    band = next(b for b in bands if len(text) <= b.size)
+    wide = 3 * len(text.decode("utf-8", "replace")) < 2 * len(text)
+    return band.lowest <= ratio <= (band.highest_wide if wide else band.highest)
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -84,13 +91,15 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def start():
         compressor = zstandard.ZstdCompressor(level=3)
+        ratio = lambda text: len(compressor.compress(text)) / len(text) if text else 1.0
 
         def judge(text: bytes):
             n_words, characters, symbols, dup_lines, repeated = counts(text)
             failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEAT_PERCENT * n_words
-            whole, chunks = ratios(text, compressor)
-            kept = not failed and within_bands(len(text), whole, chunks)
-            return n_words, characters, symbols, dup_lines, repeated, failed, kept, whole, min(chunks, default=None), max(chunks, default=None)
+            whole, parts = ratio(text), [(part, ratio(part)) for part in chunks(text)]
+            kept = not failed and within(WHOLE_BANDS, text, whole) and all(within(CHUNK_BANDS, *part) for part in parts)
+            lowest, highest = (pick((r for _, r in parts), default=None) for pick in (min, max))
+            return n_words, characters, symbols, dup_lines, repeated, failed, kept, whole, lowest, highest
 
         def handle(ids, texts):
             rows = [judge(t or b"") for t in texts]

@@ -93,6 +93,25 @@ def test_compression_and_counts(spark):
     assert (found[3].n_words, found[3].word_chars, found[3].n_dup_lines, found[3].n_repeat_words) == (8, 8, 1, 6)
 
 
+def test_noise_within_long_prose_is_found(spark):
+    import base64
+    import random
+    import string
+
+    # Made up for the test: prose of invented words, and noise in its place, behind it or within it.
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(n // 6))[:n]
+    coded = " ".join("".join(rng.choices(string.ascii_lowercase + string.digits, k=rng.randint(2, 9))) for _ in range(2000))
+    printable = "".join(rng.choices(string.printable[:94], k=9000))
+    texts = [
+        prose(30000), prose(5000), coded, coded[:3000], prose(6000) + " " + printable, prose(40000) + " " + printable[:3000],
+        prose(20000) + base64.b64encode(rng.randbytes(4500)).decode() + prose(20000), prose(20000) + " so it goes" * 900,
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.kept for r in quality_bands.quality_report(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == [True, True, *[False] * 6]
+
+
 def test_likeness_follows_the_shared_parts(spark):
     lines = [f"line {i} of a made up text" for i in range(200)]
     rows = [(1, "\n".join(lines), "\n".join(lines[:150] + ["new"] * 50), "else"), (2, None, None, "")]
