@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,19 @@ def stored(df: DataFrame) -> DataFrame:
     return read_back(df.sparkSession, path, df)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with ``row_id``: a number of its own for each, in the order of ``doc_id``, nulls last.
+
+    Ids that are unique and not null serve as these numbers.  Otherwise the numbered rows are stored,
+    so that all later steps read the same numbers.
+    """
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id").cast("long"))
+    place = F.monotonically_increasing_id()
+    ordered = docs.withColumn("row_id", place).orderBy(F.asc_nulls_last("doc_id"), "row_id")
+    return stored(ordered.withColumn("row_id", place))
+
+
 def word_hashes(text: bytes | None) -> np.ndarray:
     """64-bit hashes of the words between ASCII white space, in order; a null text has none."""
     words = (text or b"").split()

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import map_batches, mix, run_hashes, stored, word_hashes
+from cohortlens.llm.batches import map_batches, mix, numbered, run_hashes, stored, word_hashes
 
 SHINGLE = 5
 PERCENT = 75
@@ -77,7 +77,7 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sets(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """``doc_id, n, content, bits, prefix``: size, hash and bitmap of each set, and the shingles that list it."""
+    """``row_id, doc_id, n, content, bits, prefix``: size, hash and bitmap of each set, and the shingles that list it."""
 
     def start():
         known, times = np.append(frequent, np.uint64(2**64 - 1)), np.append(counts, 0)
@@ -91,10 +91,11 @@ def _sets(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFram
             odd = np.bincount((found % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
             return len(found), content, np.packbits(odd.astype(bool)).view(np.int64), prefix.view(np.int64)
 
-        return lambda ids, texts: (ids, *(zip(*map(describe, texts)) if texts else [[]] * 4))
+        return lambda rows, ids, texts: (rows, ids, *(zip(*map(describe, texts)) if texts else [[]] * 4))
 
-    columns = [F.col("doc_id"), F.col("text")]
-    return map_batches(docs, columns, "doc_id long, n long, content long, bits array<long>, prefix array<long>", start)
+    columns = [F.col("row_id"), F.col("doc_id"), F.col("text")]
+    made = "row_id long, doc_id long, n long, content long, bits array<long>, prefix array<long>"
+    return map_batches(docs, columns, made, start)
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -108,16 +109,16 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
         return lambda a, b, left, right: (a, b, [similar(*pair) for pair in zip(left, right)])
 
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b"
+    both = pairs.join(texts.select(F.col("row_id").alias("a"), F.col("text").alias("left")), "a").join(
+        texts.select(F.col("row_id").alias("b"), F.col("text").alias("right")), "b"
     )
     columns = [F.col(c) for c in ("a", "b", "left", "right")]
     return map_batches(both, columns, "a long, b long, similar boolean", start).where("similar").select("a", "b")
 
 
 def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge the groups ``doc_id, bits, grp`` that links connect; the smallest id names a group."""
-    name = lambda side: groups.select(F.col("doc_id").alias(side), F.col("grp").alias(f"{side}_grp"))
+    """Merge the groups ``row_id, bits, grp`` that links connect; the smallest id names a group."""
+    name = lambda side: groups.select(F.col("row_id").alias(side), F.col("grp").alias(f"{side}_grp"))
     edges = stored(
         links.join(name("a"), "a").join(name("b"), "b")
         .select(F.greatest("a_grp", "b_grp").alias("u"), F.least("a_grp", "b_grp").alias("v"))
@@ -126,7 +127,7 @@ def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
     roots = connect(edges)
     return stored(
         groups.join(roots, F.col("grp") == F.col("node"), "left")
-        .select("doc_id", "bits", F.coalesce("root", "grp").alias("grp"))
+        .select("row_id", "bits", F.coalesce("root", "grp").alias("grp"))
     )
 
 
@@ -161,50 +162,52 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """One row per document: ``doc_id, n_shingles, component_id`` (smallest id reachable by links).
 
     Documents link if their sets of 5-word shingles have a Jaccard similarity of 0.75 or more.
-    Texts without words, null ones too, link with nothing.  Ids must be unique and not null; an
-    empty table gives an empty result.
+    Texts without words, null ones too, link with nothing.  Rows that repeat an id or have none are
+    documents of their own: ``row_id`` tells them apart, and ``component_row`` is the first row of
+    the group, whose id is null only if no row of the group has one.  An empty table gives an empty
+    result.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = numbered(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
     sets = stored(_sets(docs, *_frequent(docs)))
-    classes = sets.where("n > 0").groupBy("content", "n").agg(F.min("doc_id").alias("first"))
+    classes = sets.where("n > 0").groupBy("content", "n").agg(F.min("row_id").alias("first"))
     first = stored(
-        sets.select("doc_id", "n", "content").join(classes, ["content", "n"], "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("first"))
+        sets.select("row_id", "doc_id", "n", "content").join(classes, ["content", "n"], "left")
+        .select("row_id", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "row_id").alias("first"))
     )
     entries = (
-        sets.join(first.where("doc_id = first").select("doc_id"), "doc_id")
-        .select("doc_id", "n", F.posexplode("prefix").alias("at", "shingle"))
+        sets.join(first.where("row_id = first").select("row_id"), "row_id")
+        .select("row_id", "n", F.posexplode("prefix").alias("at", "shingle"))
         .withColumn("early", F.expr(f"{100 + PERCENT} * (n - at) >= {2 * PERCENT} * n"))
     )
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sets"), F.max("early").alias("early"))
     lists = stored(entries.join(shared.where("sets > 1 and early").select("shingle"), "shingle"))
-    listed = lists.select("doc_id").distinct()
-    texts = stored(docs.join(listed, "doc_id"))
-    groups = stored(sets.join(listed, "doc_id").select("doc_id", "bits", F.col("doc_id").alias("grp")))
+    listed = lists.select("row_id").distinct()
+    texts = stored(docs.drop("doc_id").join(listed, "row_id"))
+    groups = stored(sets.join(listed, "row_id").select("row_id", "bits", F.col("row_id").alias("grp")))
 
     spent, turn, merged = 0, 0, True
     while True:
-        open_lists = lists.join(groups, "doc_id")
-        head = F.struct("doc_id", "n", "at", "grp", "bits")
+        open_lists = lists.join(groups, "row_id")
+        head = F.struct("row_id", "n", "at", "grp", "bits")
         several = open_lists.groupBy("shingle").agg(
             F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("sets"),
             F.count_if("early").alias("heads"),
-            F.min_by(head, F.when(F.col("early"), F.xxhash64("doc_id", F.lit(turn)))).alias("head"),
+            F.min_by(head, F.when(F.col("early"), F.xxhash64("row_id", F.lit(turn)))).alias("head"),
         ).where("low <> high")
         open_lists = stored(open_lists.join(several, "shingle").drop("low", "high"))
         each, full = open_lists.agg(F.count("*"), F.coalesce(F.sum("heads"), F.lit(0))).first()
         spent += FULL_COST * each
         finish = not merged or full <= spent
         if finish:
-            other = open_lists.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("doc_id", "n", "at", "grp", "bits")))
+            other = open_lists.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("row_id", "n", "at", "grp", "bits")))
             pairs = (
                 open_lists.where("early").join(other, "shingle")
-                .where("doc_id <> b_doc_id and grp <> b_grp and n <= b_n").where(_may_link("", "b_"))
-                .select(F.least("doc_id", "b_doc_id").alias("a"), F.greatest("doc_id", "b_doc_id").alias("b"))
+                .where("row_id <> b_row_id and grp <> b_grp and n <= b_n").where(_may_link("", "b_"))
+                .select(F.least("row_id", "b_row_id").alias("a"), F.greatest("row_id", "b_row_id").alias("b"))
             )
         else:
             pairs = open_lists.where("grp <> head.grp").where(_may_link("", "head.")).select(
-                F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")
+                F.least("row_id", "head.row_id").alias("a"), F.greatest("row_id", "head.row_id").alias("b")
             )
         links = stored(_links(pairs.distinct(), texts))
         merged = not links.isEmpty()
@@ -213,6 +216,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if finish:
             break
         turn += 1
-    return first.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
-        "doc_id", "n_shingles", F.coalesce("grp", "first").alias("component_id")
+    found = first.join(groups.withColumnRenamed("row_id", "first"), "first", "left").select(
+        "doc_id", "n_shingles", "row_id", F.coalesce("grp", "first").alias("component_row")
     )
+    names = first.select(F.col("row_id").alias("component_row"), F.col("doc_id").alias("component_id"))
+    return found.join(names, "component_row").select("doc_id", "n_shingles", "component_id", "row_id", "component_row")

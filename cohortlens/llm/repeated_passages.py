@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import map_batches, run_hashes, stored, word_hashes
+from cohortlens.llm.batches import map_batches, numbered, run_hashes, stored, word_hashes
 
 LENGTH = 20  # words of a passage
 SEED = 5  # words of an anchor
@@ -35,22 +35,22 @@ def _seeds(docs: DataFrame, length: int, seed: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, places, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 runs, picked = anchors(word_hashes(text), length, seed)
                 picked = np.unique(picked)
                 found.append(runs[picked])
                 places.append(picked)
-                owners.append(np.full(len(picked), doc_id, np.int64))
+                owners.append(np.full(len(picked), row_id, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate(found).view(np.int64)),
                     pa.array(np.concatenate(owners)),
                     pa.array(np.concatenate(places).astype(np.int32)),
                 ],
-                names=["seed", "doc_id", "at"],
+                names=["seed", "row_id", "at"],
             )
 
-    return docs.mapInArrow(run, "seed long, doc_id long, at int")
+    return docs.mapInArrow(run, "seed long, row_id long, at int")
 
 
 def _windows(words: np.ndarray, marks: list[int] | None, length: int, seed: int) -> np.ndarray:
@@ -64,14 +64,14 @@ def _extend(marked: DataFrame, length: int, seed: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, owners, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for doc_id, text, marks in zip(
+            for row_id, text, marks in zip(
                 batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()
             ):
                 if marks:
                     words = word_hashes(text)
                     starts = _windows(words, marks, length, seed)
                     found.append(run_hashes(words, length)[starts])
-                    owners.append(np.full(len(starts), doc_id, np.int64))
+                    owners.append(np.full(len(starts), row_id, np.int64))
                     places.append(starts)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -79,10 +79,10 @@ def _extend(marked: DataFrame, length: int, seed: int) -> DataFrame:
                     pa.array(np.concatenate(owners)),
                     pa.array(np.concatenate(places).astype(np.int32)),
                 ],
-                names=["passage", "doc_id", "start"],
+                names=["passage", "row_id", "start"],
             )
 
-    return marked.mapInArrow(run, "passage long, doc_id long, start int")
+    return marked.mapInArrow(run, "passage long, row_id long, start int")
 
 
 def _repeated(seeds: DataFrame) -> DataFrame:
@@ -101,21 +101,23 @@ def _repeated(seeds: DataFrame) -> DataFrame:
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, seed: int = SEED
 ) -> DataFrame:
-    """One row per document: ``doc_id, n_words, n_removed, kept`` (its kept words, joined by a blank).
+    """One row per document: ``doc_id, n_words, n_removed, kept`` (its kept words, joined by a blank), ``row_id``.
 
     A word goes if a window of ``length`` words that covers it also starts earlier: in a document
-    with a smaller id, or before in the same one.  Ids must be unique and not null; null and empty
-    texts have no words; an empty table gives an empty result.
+    with a smaller id, or before in the same one.  Rows that repeat an id count as documents of their
+    own, one after the other, and those without id come last.  Null and empty texts have no words; an
+    empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    seeds = stored(_seeds(texts, length, seed))
-    marks = _repeated(seeds).groupBy("doc_id").agg(F.collect_list("at").alias("marks"))
-    marked = texts.join(marks, "doc_id", "left")
+    texts = numbered(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
+    seeds = stored(_seeds(texts.select("row_id", "text"), length, seed))
+    marks = _repeated(seeds).groupBy("row_id").agg(F.collect_list("at").alias("marks"))
+    # Both readers of this table take all columns, so that texts are shuffled once.
+    marked = texts.join(marks, "row_id", "left").select("row_id", "text", "marks", "doc_id")
     firsts = (
         _extend(marked, length, seed)
         .groupBy("passage")
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
-        .groupBy(F.col("first.doc_id").alias("doc_id"))
+        .agg(F.min(F.struct("row_id", "start")).alias("first"))
+        .groupBy(F.col("first.row_id").alias("row_id"))
         .agg(F.collect_list("first.start").alias("firsts"))
     )
 
@@ -131,15 +133,15 @@ def remove_repeats(
             left = words if kept.all() else [words[i] for i in np.flatnonzero(kept)]
             return len(words), len(words) - len(left), b" ".join(left).decode("utf-8", "replace")
 
-        def handle(ids, texts, marks, firsts):
+        def handle(ids, texts, marks, firsts, row_ids):
             rows = [clean(*row) for row in zip(texts, marks, firsts)]
-            return [ids, *(zip(*rows) if rows else [[]] * 3)]
+            return [ids, *(zip(*rows) if rows else [[]] * 3), row_ids]
 
         return handle
 
     return map_batches(
-        marked.join(firsts, "doc_id", "left"),
-        [F.col("doc_id"), F.col("text"), F.col("marks"), F.col("firsts")],
-        "doc_id long, n_words long, n_removed long, kept string",
+        marked.join(firsts, "row_id", "left"),
+        [F.col("doc_id"), F.col("text"), F.col("marks"), F.col("firsts"), F.col("row_id")],
+        "doc_id long, n_words long, n_removed long, kept string, row_id long",
         start,
     )

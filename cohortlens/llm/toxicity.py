@@ -155,8 +155,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, model: np.ndarray, rows: i
     return Lexicon(weights, min(0.49, next((row.share for row in found if not row.word), 0.0) / 2))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> DataFrame:
-    """One row per document: ``doc_id, score``, the toxic share of texts with its most telling word.
+def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, id_col: str = "doc_id") -> DataFrame:
+    """One row per document: its ``id_col`` and ``score``, the toxic share of texts with its most telling word.
 
     Null and empty texts, and all texts if there are no labels, get the base score, below one half.
     Repeated rows are scored one by one; an empty table gives an empty result.
@@ -179,4 +179,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS)
 
         return lambda ids, texts: (ids, [score(t) for t in texts])
 
-    return map_batches(docs, [F.col("doc_id").cast("long"), F.col("text")], "doc_id long, score double", start)
+    return map_batches(docs, [F.col(id_col).cast("long"), F.col("text")], f"{id_col} long, score double", start)

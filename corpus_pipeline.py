@@ -2,6 +2,9 @@
 
 ``STAGES`` lists the steps in order.  Each takes (spark, docs, tables_dir) and returns the documents
 that it keeps, as it leaves them; the last returns packed training sequences.
+
+The first stage numbers the rows, and all go by these numbers (``row_id``): documents may come twice
+or without id.
 """
 
 from __future__ import annotations
@@ -12,33 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import jaccard_join, jobs, mixing, packing, repeated_passages, toxicity
+from cohortlens.llm.batches import numbered
 from cohortlens.plans.io import write_table
 from cohortlens.session import new_output_dir
 
-COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+COLUMNS = ("row_id", "doc_id", "text", "lang", "source", "n_chars")
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs if "row_id" in docs.columns else numbered(docs)
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
-    scores = toxicity.toxicity_scores(docs, jobs.read(spark, tables_dir, "labels"))
-    return docs.join(scores.where("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    docs = _rows(docs)
+    scores = toxicity.toxicity_scores(docs, jobs.read(spark, tables_dir, "labels"), id_col="row_id")
+    return docs.join(scores.where("score >= 0.5").select("row_id"), "row_id", "left_anti").select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of similar ones."""
-    others = jaccard_join.similar_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*COLUMNS)
+    docs = _rows(docs)
+    others = jaccard_join.similar_groups(docs, "row_id").where("component_row <> row_id").select("row_id")
+    return docs.join(others, "row_id", "left_anti").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that stand in an earlier document; a text without any stays as it is."""
-    cut = repeated_passages.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    return _documents(docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("kept", "text")))
+    docs = _rows(docs)
+    cut = repeated_passages.remove_repeats(docs, "row_id").where("n_removed > 0").select("row_id", "kept")
+    return _documents(docs.join(cut, "row_id", "left").withColumn("text", F.coalesce("kept", "text")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,11 +57,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     A document that the mix takes in part is cut after the words taken.
     """
-    taken = mixing.mix_by_source(docs).where("taken > 0").select("doc_id", "size", "taken")
+    docs = _rows(docs)
+    mixed = mixing.mix_by_source(docs.withColumn("doc_id", F.col("row_id")))
+    taken = mixed.where("taken > 0").select(F.col("doc_id").alias("row_id"), "size", "taken")
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
     words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    repeated = docs.join(taken, "doc_id").withColumn("copy", copies)
+    repeated = docs.join(taken, "row_id").withColumn("copy", copies)
     return _documents(repeated.withColumn("text", F.when(words < F.col("size"), part).otherwise(F.col("text"))))
 
 

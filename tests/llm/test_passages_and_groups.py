@@ -79,3 +79,16 @@ def test_long_chain_is_one_group(spark):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeats(empty).count() == similar_groups(empty).count() == 0
+
+
+def test_repeated_rows_and_null_ids(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(5, one), (5, one), (None, two), (None, two), (None, three), (7, two), (5, three), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    groups = similar_groups(docs).collect()
+    found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in groups)
+    assert found == [(0, 0, 0), (0, 26, 5), (0, 26, 7), (0, 26, 7), (5, 26, 5), (5, 26, 5), (5, 26, 5), (7, 26, 7)]
+    assert len({r.row_id for r in groups}) == 8 and len({r.component_row for r in groups}) == 4
+    cleaned = remove_repeats(docs).collect()
+    assert sorted((r.doc_id, r.kept) for r in cleaned if r.kept) == [(5, one), (5, three), (7, two)]
+    assert len(cleaned) == 8 and sum(r.n_removed for r in cleaned) == 120
