@@ -49,6 +49,9 @@ TEMPLATES = (
     ("cc-by-sa-4.0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
 )
 
+# The word before "general public license" names its relatives, whose notices are worded alike.
+RELATIVES = {b"affero": "agpl", b"lesser": "lgpl", b"library": "lgpl"}
+
 # Lower-cased words: digits, a to z and everything beyond ASCII.
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -65,6 +68,18 @@ class Span(NamedTuple):
     phrase: bool
 
 
+def named(span: Span, words: list[bytes]) -> Span:
+    """The span of a notice, with the label of the relative that it names instead of the gpl."""
+    if not span.label.startswith("gpl"):
+        return span
+    notice = words[span.first : span.last + 1]
+    before = next((w for w, *after in zip(notice, notice[1:], notice[2:]) if after == [b"general", b"public"]), b"")
+    label = span.label.replace("gpl", RELATIVES.get(before, "gpl"), 1)
+    if label == "lgpl-2.0" and words[span.last + 1 : span.last + 2] == [b"1"]:
+        label = "lgpl-2.1"
+    return span._replace(label=label)
+
+
 class LicenseAutomaton:
     """Generalised suffix automaton over the words of phrases and templates."""
 
@@ -163,7 +178,8 @@ class LicenseAutomaton:
                     spans.append(Span(label, at - size + 1, at, 1.0, True))
         if length >= MIN_MATCH:
             matches.append((len(words) - length, length, state))
-        return sorted(spans + self._chains(matches), key=lambda s: (s.first, s.last, s.label))
+        spans += [named(span, words) for span in self._chains(matches)]
+        return sorted(spans, key=lambda s: (s.first, s.last, s.label))
 
     def _chains(self, matches: list[tuple[int, int, int]]) -> list[Span]:
         """Join matches that follow each other in a template as well as in the text."""

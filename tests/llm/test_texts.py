@@ -82,6 +82,21 @@ def test_notice_with_changed_words_is_covered(spark):
     assert (row.n_base, row.labels) == (0, "mit") and 0.8 <= row.score < 1
 
 
+def test_relatives_of_the_gpl_have_their_own_labels(spark):
+    notice = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General " \
+             "Public License as published by the Free Software Foundation"
+    short = "This work is licensed under the GNU {}General Public License, version {}."
+    texts = {
+        notice.format("program", ""): "gpl", notice.format("library", ""): "gpl",
+        notice.format("program", "Affero "): "agpl", notice.format("library", "Lesser "): "lgpl",
+        notice.format("program", "Lesser "): "lgpl", notice.format("library", "Library "): "lgpl",
+        short.format("", 2): "gpl-2.0", short.format("Affero ", 3): "agpl-3.0", short.format("Lesser ", "2.1"): "lgpl-2.1",
+    }
+    found = license_scan.license_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    labels = {r.doc_id: [s.label for s in r.spans if not s.phrase] for r in found}
+    assert [labels[i] for i in range(len(texts))] == [[label] for label in texts.values()]
+
+
 def test_compression_and_counts(spark):
     import random
 
