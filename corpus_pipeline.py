@@ -20,7 +20,6 @@ from cohortlens.plans.io import write_table
 from cohortlens.session import new_output_dir
 
 COLUMNS = ("row_id", "doc_id", "text", "lang", "source", "n_chars")
-WORDS = r"[^\x20\x09-\x0D]+"
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -53,18 +52,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat, keep or leave out documents so that sources have their target weights.
+    """Repeat, keep or leave out documents so that sources come near their target weights.
 
-    A document that the mix takes in part is cut after the words taken.
+    Documents stay whole: one that the mix takes in part is taken or left, whichever is nearer.
     """
     docs = _rows(docs)
     mixed = mixing.mix_by_source(docs.withColumn("doc_id", F.col("row_id")))
-    taken = mixed.where("taken > 0").select(F.col("doc_id").alias("row_id"), "size", "taken")
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
-    words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    repeated = docs.join(taken, "row_id").withColumn("copy", copies)
-    return _documents(repeated.withColumn("text", F.when(words < F.col("size"), part).otherwise(F.col("text"))))
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    taken = mixed.where("size > 0").select(F.col("doc_id").alias("row_id"), copies.alias("copies")).where("copies > 0")
+    repeated = docs.join(taken, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

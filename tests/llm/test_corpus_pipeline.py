@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from cohortlens.llm.mixing import mix_by_source
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -27,3 +28,15 @@ def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark, tmp_path):
         if at in (1, 2):
             assert sorted(texts) == expected
     assert len(expected) < len(texts) <= 2 * len(expected)
+
+
+def test_mixed_documents_stay_whole(spark, tmp_path):
+    texts = {i: words(i, n).replace(" 1", "\n1") for i, n in enumerate([900, 1000, 30, 40, 50, 700])}
+    rows = [(i, t, "en", "aabbbc"[i], len(t)) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    sizes = {r.doc_id: (r.size, r.taken) for r in mix_by_source(docs).collect()}
+    assert any(taken % size for size, taken in sizes.values())
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect()
+    assert all(r.text == texts[r.doc_id] for r in mixed)
+    for i, (size, taken) in sizes.items():
+        assert abs(sum(r.doc_id == i for r in mixed) * size - taken) <= size / 2
