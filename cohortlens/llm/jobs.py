@@ -13,11 +13,15 @@ from cohortlens.llm import (
     license_scan,
     mixing,
     packing,
+    periodic_runs,
     quality_bands,
     repeated_passages,
+    spelling_variants,
     token_counts,
     toxicity,
+    web_archives,
 )
+from cohortlens.session import new_output_dir
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -76,6 +80,15 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read(spark, tables_dir, "documents"), ranks, with_ids=False).drop("ids")
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all pages in WARC archives and read every record back from there."""
+    folder = new_output_dir(spark, "web_archives")
+    index = web_archives.write_archives(read(spark, tables_dir, "pages"), folder)
+    return web_archives.read_records(index, folder).select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
+    )
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format stored turns as complete messages of an event log and read the result back."""
     message = F.lit(None).cast("string")
