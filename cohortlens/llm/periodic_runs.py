@@ -8,7 +8,8 @@ words repeat on both sides.  A run longer than its tiles comes out in fragments,
 together by text and period.
 
 Most tiles hold no run and are never made: the block of words at a centre would have to stand a
-period earlier too, which hashes of the blocks tell for all centres of an octave at once.
+period earlier too, which hashes of the blocks tell for all centres of an octave at once.  Neighbouring
+tiles travel together, a few at a time, as they share most of their words.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ from cohortlens.llm.batches import map_batches, mix, numbered, stored
 PERIODS = 4  # that a run has at least
 WORDS = 6
 REACH = 4  # a tile holds this many times the octave's least period on both sides of its centre
+TOGETHER = 16  # neighbouring tiles in a row
 BATCH_WORDS = 1 << 20
 
-TILE = "row_id long, doc_id long, text string, size int, first int, centre int, words array<int>"
+TILES = "row_id long, doc_id long, text string, size int, first int, centres array<int>, words array<int>"
 RUNS = "array<struct<start: long, length: long, period: long>>"
 
 
@@ -38,14 +40,16 @@ def word_numbers(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
 
 
-def tile_centres(words: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Least period and centre of every tile that may hold a run."""
+def tile_centres(words: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+    """Least period and centres of neighbouring tiles that may hold a run."""
     size, blocks = 1, mix(words.astype(np.uint64))
     while PERIODS * size <= len(words):
         centres = blocks[2 * size :: 2 * size]
         earlier = blocks[: 2 * size * len(centres)].reshape(-1, 2 * size)[:, 1 : size + 1]
-        for k in np.flatnonzero((earlier == centres[:, None]).any(axis=1)).tolist():
-            yield size, 2 * size * (k + 1)
+        places = 2 * size * (np.flatnonzero((earlier == centres[:, None]).any(axis=1)) + 1)
+        for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * size) + 1) if len(places) else ():
+            for k in range(0, len(near), TOGETHER):
+                yield size, near[k : k + TOGETHER].tolist()
         blocks = mix(blocks[:-size] * np.uint64(0x9E3779B97F4A7C15) + blocks[size:])
         size *= 2
 
@@ -87,13 +91,13 @@ def _tiles(docs: DataFrame) -> DataFrame:
             for row, doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts):
                 words = word_numbers(text.as_py())
                 whole = True
-                for size, centre in tile_centres(words):
+                for size, centres in tile_centres(words):
                     if whole:
                         rows.append((row, doc, text.as_py(), None, None, None, None))
                         held += len(words)
                         whole = False
-                    first = max(0, centre - REACH * size)
-                    rows.append((row, None, None, size, first, centre - first, words[first : centre + REACH * size]))
+                    first = max(0, centres[0] - REACH * size)
+                    rows.append((row, None, None, size, first, centres, words[first : centres[-1] + REACH * size]))
                     held += len(rows[-1][-1])
                     if held >= BATCH_WORDS:
                         yield batch_of(rows)
@@ -102,11 +106,11 @@ def _tiles(docs: DataFrame) -> DataFrame:
             yield batch_of(rows)
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int32())]
-        names = [part.split()[0] for part in TILE.split(", ")]
+        kinds = [pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+        names = [part.split()[0] for part in TILES.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    return docs.select("row_id", "doc_id", "text").mapInArrow(run, TILE)
+    return docs.select("row_id", "doc_id", "text").mapInArrow(run, TILES)
 
 
 def _fragments(tiles: DataFrame) -> DataFrame:
@@ -114,16 +118,17 @@ def _fragments(tiles: DataFrame) -> DataFrame:
 
     def start():
         def handle(rows, sizes, firsts, centres, words):
-            found = [
-                (row, period, first + begin, first + end)
-                for row, size, first, centre, tile in zip(rows, sizes, firsts, centres, words)
-                for period, begin, end in tile_runs(tile, centre, size)
-            ]
+            found = []
+            for row, size, first, places, held in zip(rows, sizes, firsts, centres, words):
+                for place in places:
+                    begin = max(first, place - REACH * size)
+                    tile = held[begin - first : place - first + REACH * size]
+                    found += [(row, p, begin + start, begin + stop) for p, start, stop in tile_runs(tile, place - begin, size)]
             return list(zip(*found)) or [[]] * 4
 
         return handle
 
-    columns = [F.col(c) for c in ("row_id", "size", "first", "centre", "words")]
+    columns = [F.col(c) for c in ("row_id", "size", "first", "centres", "words")]
     return map_batches(tiles, columns, "row_id long, period long, start long, stop long", start)
 
 
