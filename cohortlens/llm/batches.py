@@ -40,11 +40,24 @@ def map_batches(df: DataFrame, columns: list[Column], schema: str, start: Callab
     return df.select(*(c.alias(f"c{i}") for i, c in enumerate(columns))).mapInArrow(run, schema)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The rows, written to the shared folder and read again: later steps start from there."""
-    path = new_output_dir(df.sparkSession, "corpus_steps")
+def stored(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+    """The rows, written to the shared folder and read again: later steps start from there.
+
+    ``replaces`` is a frame that this function returned before and that nothing reads any more: its
+    files are removed once the new ones are there.  Spark removes the shuffle files of a finished step
+    when the driver's memory is next tidied, so this is asked for here; otherwise those of many steps
+    pile up on the executors' disks.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, "corpus_steps")
     write_table(df, path)
-    return read_back(df.sparkSession, path, df)
+    if replaces is not None:
+        old = spark._jvm.org.apache.hadoop.fs.Path(replaces.stored_at)
+        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+    rows = read_back(spark, path, df)
+    rows.stored_at = path
+    spark._jvm.System.gc()
+    return rows
 
 
 def numbered(docs: DataFrame) -> DataFrame:

@@ -12,11 +12,17 @@ similar sets share a list.  Set relations then spare most comparisons:
   over its group: members of one group need no comparison with each other.
 
 Comparisons with representatives are repeated with others until they have cost as much as comparing
-all open pairs, or link nothing more; then all these pairs are compared, so no link is lost.
+all open pairs, or link nothing more; then all these pairs are compared, so no link is lost.  Lists are
+cut into blocks by the size of their sets, and only blocks of like size meet.
+
+Pairs that are left are ruled out by sketches of about one bit a shingle before any text is read.
+Texts then travel for one pair a document first, which joins most groups; the other pairs of a group
+need no comparison any more, and only those between groups follow.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +37,7 @@ PERCENT = 75
 FREQUENT = 2_000_000  # a shingle is frequent if it makes up more than one in this many of all
 BATCH_SHINGLES = 1 << 21
 BITMAP = 4  # 64-bit numbers in the bitmap of a set
+SALTS = 16  # parts of the pairs that share a document
 FULL_COST = 40  # comparing two listed sets costs a fortieth of a set's part in one more turn
 
 
@@ -77,27 +84,60 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sets(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """``row_id, doc_id, n, content, bits, prefix``: size, hash and bitmap of each set, and the shingles that list it."""
+    """``row_id, doc_id, n, content, bits, sketch, prefix``: size, hash, bitmap and sketch of each set, and the shingles that list it."""
 
     def start():
         known, times = np.append(frequent, np.uint64(2**64 - 1)), np.append(counts, 0)
 
-        def describe(text: bytes | None) -> tuple[int, int, np.ndarray, np.ndarray]:
+        def odd(found: np.ndarray, size: int) -> np.ndarray:
+            """For each part of the hashes, a bit that tells whether the set holds an odd number of them."""
+            parts = np.bincount((found % np.uint64(size)).astype(np.int64), minlength=size) & 1
+            return np.packbits(parts.astype(bool))
+
+        def describe(text: bytes | None) -> tuple[int, int, np.ndarray, bytes, np.ndarray]:
             found = shingles(text)
             at = np.searchsorted(frequent, found)
             ordered = found[np.argsort(np.where(known[at] == found, times[at], 0), kind="stable")]
             content = int(mix(found).sum(dtype=np.uint64).view(np.int64)) if len(found) else 0
             prefix = ordered[: len(found) - -(-PERCENT * len(found) // 100) + 1]
-            odd = np.bincount((found % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
-            return len(found), content, np.packbits(odd.astype(bool)).view(np.int64), prefix.view(np.int64)
+            sketch = odd(found, max(64, 1 << len(found).bit_length())).tobytes()
+            return len(found), content, odd(found, 64 * BITMAP).view(np.int64), sketch, prefix.view(np.int64)
 
-        return lambda rows, ids, texts: (rows, ids, *(zip(*map(describe, texts)) if texts else [[]] * 4))
+        return lambda rows, ids, texts: (rows, ids, *(zip(*map(describe, texts)) if texts else [[]] * 5))
 
     columns = [F.col("row_id"), F.col("doc_id"), F.col("text")]
-    made = "row_id long, doc_id long, n long, content long, bits array<long>, prefix array<long>"
+    made = "row_id long, doc_id long, n long, content long, bits array<long>, sketch binary, prefix array<long>"
     return map_batches(docs, columns, made, start)
 
 
+def _beside(pairs: DataFrame, rows: DataFrame, side: str) -> DataFrame:
+    """The pairs with what ``rows`` hold for one side; a document of many pairs is copied, not gathered."""
+    other = "b" if side == "a" else "a"
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64(other), F.lit(SALTS)))
+    copies = salted.select(side, "salt").distinct().join(rows.withColumnRenamed("row_id", side), side)
+    return salted.join(copies, [side, "salt"]).drop("salt")
+
+
+def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose sketches leave open that their sets are similar."""
+
+    def start():
+        def differing(left: bytes, right: bytes) -> int:
+            a, b = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+            return int(np.bitwise_count(np.bitwise_xor.reduce(b.reshape(-1, len(a))) ^ a).sum())
+
+        def handle(a, b, n, sizes, left, right):
+            most = [(100 - PERCENT) * (i + j) for i, j in zip(n, sizes)]
+            near = [(100 + PERCENT) * differing(*pair) <= m for m, *pair in zip(most, left, right)]
+            return [x for x, near_by in zip(a, near) if near_by], [x for x, near_by in zip(b, near) if near_by]
+
+        return handle
+
+    of = lambda side: sketches.select("row_id", F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+    both = _beside(_beside(pairs, of("a"), "a"), of("b"), "b")
+    return map_batches(both, [F.col(c) for c in ("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")], "a long, b long", start)
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar."""
 
@@ -109,9 +149,7 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
         return lambda a, b, left, right: (a, b, [similar(*pair) for pair in zip(left, right)])
 
-    both = pairs.join(texts.select(F.col("row_id").alias("a"), F.col("text").alias("left")), "a").join(
-        texts.select(F.col("row_id").alias("b"), F.col("text").alias("right")), "b"
-    )
+    both = _beside(_beside(pairs, texts.withColumnRenamed("text", "left"), "a"), texts.withColumnRenamed("text", "right"), "b")
     columns = [F.col(c) for c in ("a", "b", "left", "right")]
     return map_batches(both, columns, "a long, b long, similar boolean", start).where("similar").select("a", "b")
 
@@ -127,7 +165,8 @@ def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
     roots = connect(edges)
     return stored(
         groups.join(roots, F.col("grp") == F.col("node"), "left")
-        .select("row_id", "bits", F.coalesce("root", "grp").alias("grp"))
+        .select("row_id", "bits", F.coalesce("root", "grp").alias("grp")),
+        replaces=groups,
     )
 
 
@@ -183,9 +222,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lists = stored(entries.join(shared.where("sets > 1 and early").select("shingle"), "shingle"))
     listed = lists.select("row_id").distinct()
     texts = stored(docs.drop("doc_id").join(listed, "row_id"))
+    sketches = sets.select("row_id", "n", "sketch")
     groups = stored(sets.join(listed, "row_id").select("row_id", "bits", F.col("row_id").alias("grp")))
 
-    spent, turn, merged = 0, 0, True
+    spent, turn, merged, listed = 0, 0, True, None
     while True:
         open_lists = lists.join(groups, "row_id")
         head = F.struct("row_id", "n", "at", "grp", "bits")
@@ -194,14 +234,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.count_if("early").alias("heads"),
             F.min_by(head, F.when(F.col("early"), F.xxhash64("row_id", F.lit(turn)))).alias("head"),
         ).where("low <> high")
-        open_lists = stored(open_lists.join(several, "shingle").drop("low", "high"))
+        open_lists = listed = stored(open_lists.join(several, "shingle").drop("low", "high"), replaces=listed)
         each, full = open_lists.agg(F.count("*"), F.coalesce(F.sum("heads"), F.lit(0))).first()
         spent += FULL_COST * each
         finish = not merged or full <= spent
         if finish:
-            other = open_lists.select("shingle", *(F.col(c).alias(f"b_{c}") for c in ("row_id", "n", "at", "grp", "bits")))
+            # Similar sets lie in the same band of sizes or in neighbouring ones.
+            band = F.floor(F.log("n") / (1.001 * math.log(100 / PERCENT)))
+            other = open_lists.select("shingle", band.alias("band"), *(F.col(c).alias(f"b_{c}") for c in ("row_id", "n", "at", "grp", "bits")))
             pairs = (
-                open_lists.where("early").join(other, "shingle")
+                open_lists.where("early").withColumn("band", F.explode(F.array(band, band + 1))).join(other, ["shingle", "band"])
                 .where("row_id <> b_row_id and grp <> b_grp and n <= b_n").where(_may_link("", "b_"))
                 .select(F.least("row_id", "b_row_id").alias("a"), F.greatest("row_id", "b_row_id").alias("b"))
             )
@@ -209,10 +251,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             pairs = open_lists.where("grp <> head.grp").where(_may_link("", "head.")).select(
                 F.least("row_id", "head.row_id").alias("a"), F.greatest("row_id", "head.row_id").alias("b")
             )
-        links = stored(_links(pairs.distinct(), texts))
-        merged = not links.isEmpty()
-        if merged:
-            groups = _regroup(groups, links)
+        near = stored(_alike(pairs.distinct(), sketches))
+        merged = False
+        for one_each in (True, False):
+            grp = lambda side: groups.select(F.col("row_id").alias(side), F.col("grp").alias(f"{side}_grp"))
+            apart = near.join(grp("a"), "a").join(grp("b"), "b").where("a_grp <> b_grp").select("a", "b")
+            links = stored(_links(apart.groupBy("b").agg(F.min("a").alias("a")) if one_each else apart, texts))
+            if not links.isEmpty():
+                groups, merged = _regroup(groups, links), True
         if finish:
             break
         turn += 1
