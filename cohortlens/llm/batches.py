@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +42,26 @@ def map_batches(df: DataFrame, columns: list[Column], schema: str, start: Callab
     return df.select(*(c.alias(f"c{i}") for i, c in enumerate(columns))).mapInArrow(run, schema)
 
 
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def own_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove all tables that ``stored`` makes inside, once their results have been written elsewhere."""
+    before = _steps.set([])
+    try:
+        yield
+    finally:
+        for path in _steps.get():
+            _remove(spark, path)
+        _steps.reset(before)
+
+
 def stored(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     """The rows, written to the shared folder and read again: later steps start from there.
 
@@ -51,9 +73,10 @@ def stored(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     spark = df.sparkSession
     path = new_output_dir(spark, "corpus_steps")
     write_table(df, path)
+    if _steps.get() is not None:
+        _steps.get().append(path)
     if replaces is not None:
-        old = spark._jvm.org.apache.hadoop.fs.Path(replaces.stored_at)
-        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        _remove(spark, replaces.stored_at)
     rows = read_back(spark, path, df)
     rows.stored_at = path
     spark._jvm.System.gc()

@@ -110,12 +110,15 @@ def _sets(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> DataFram
     return map_batches(docs, columns, made, start)
 
 
-def _beside(pairs: DataFrame, rows: DataFrame, side: str) -> DataFrame:
-    """The pairs with what ``rows`` hold for one side; a document of many pairs is copied, not gathered."""
-    other = "b" if side == "a" else "a"
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64(other), F.lit(SALTS)))
-    copies = salted.select(side, "salt").distinct().join(rows.withColumnRenamed("row_id", side), side)
-    return salted.join(copies, [side, "salt"]).drop("salt")
+def _with_both(pairs: DataFrame, a_rows: DataFrame, b_rows: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with what each side's rows hold; a document of many pairs is copied, not gathered.
+
+    ``pairs`` is a stored table: if it is small, Spark sees its size and leaves the rows where they are.
+    """
+    salt = lambda side: F.pmod(F.xxhash64(side), F.lit(SALTS))
+    salted = pairs.withColumn("of_a", salt("b")).withColumn("of_b", salt("a"))
+    of = lambda rows, side: salted.select(side, f"of_{side}").distinct().join(rows.withColumnRenamed("row_id", side), side)
+    return salted.join(of(a_rows, "a"), ["a", "of_a"]).join(of(b_rows, "b"), ["b", "of_b"])
 
 
 def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def _alike(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         return handle
 
     of = lambda side: sketches.select("row_id", F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
-    both = _beside(_beside(pairs, of("a"), "a"), of("b"), "b")
+    both = _with_both(pairs, of("a"), of("b"))
     return map_batches(both, [F.col(c) for c in ("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")], "a long, b long", start)
 
 
@@ -149,7 +152,7 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
         return lambda a, b, left, right: (a, b, [similar(*pair) for pair in zip(left, right)])
 
-    both = _beside(_beside(pairs, texts.withColumnRenamed("text", "left"), "a"), texts.withColumnRenamed("text", "right"), "b")
+    both = _with_both(pairs, texts.withColumnRenamed("text", "left"), texts.withColumnRenamed("text", "right"))
     columns = [F.col(c) for c in ("a", "b", "left", "right")]
     return map_batches(both, columns, "a long, b long, similar boolean", start).where("similar").select("a", "b")
 
@@ -221,8 +224,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sets"), F.max("early").alias("early"))
     lists = stored(entries.join(shared.where("sets > 1 and early").select("shingle"), "shingle"))
     listed = lists.select("row_id").distinct()
-    texts = stored(docs.drop("doc_id").join(listed, "row_id"))
-    sketches = sets.select("row_id", "n", "sketch")
+    texts, sketches = docs.drop("doc_id"), sets.select("row_id", "n", "sketch")
     groups = stored(sets.join(listed, "row_id").select("row_id", "bits", F.col("row_id").alias("grp")))
 
     spent, turn, merged, listed = 0, 0, True, None
@@ -251,12 +253,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             pairs = open_lists.where("grp <> head.grp").where(_may_link("", "head.")).select(
                 F.least("row_id", "head.row_id").alias("a"), F.greatest("row_id", "head.row_id").alias("b")
             )
-        near = stored(_alike(pairs.distinct(), sketches))
+        near = stored(_alike(stored(pairs.distinct()), sketches))
         merged = False
         for one_each in (True, False):
             grp = lambda side: groups.select(F.col("row_id").alias(side), F.col("grp").alias(f"{side}_grp"))
             apart = near.join(grp("a"), "a").join(grp("b"), "b").where("a_grp <> b_grp").select("a", "b")
-            links = stored(_links(apart.groupBy("b").agg(F.min("a").alias("a")) if one_each else apart, texts))
+            chosen = stored(apart.groupBy("b").agg(F.min("a").alias("a")) if one_each else apart)
+            links = stored(_links(chosen, texts))
             if not links.isEmpty():
                 groups, merged = _regroup(groups, links), True
         if finish:

@@ -2,13 +2,13 @@
 
 A run is a stretch of at least four periods (and six words) that cannot be made longer.  For every
 octave of periods, from ``size`` up to twice that, a text is cut into overlapping tiles around
-centres that stand so close that a run of such a period holds one at least a period away from its
-ends.  Tiles are solved on their own: Z-functions from the centre tell for every period how far the
+centres ``size`` words apart, so that a run of such a period holds one that is at least a period away
+from its start and two from its end.  Tiles are solved on their own: Z-functions from the centre tell for every period how far the
 words repeat on both sides.  A run longer than its tiles comes out in fragments, which are put
 together by text and period.
 
-Most tiles hold no run and are never made: the block of words at a centre would have to stand a
-period earlier too, which hashes of the blocks tell for all centres of an octave at once.  Neighbouring
+Most tiles hold no run and are never made: the two least periods of words at a centre would have to
+stand a period earlier too, which hashes of the blocks tell for all centres of an octave at once.  Neighbouring
 tiles travel together, a few at a time, as they share most of their words.
 """
 
@@ -25,7 +25,7 @@ from cohortlens.llm.batches import map_batches, mix, numbered, stored
 
 PERIODS = 4  # that a run has at least
 WORDS = 6
-REACH = 4  # a tile holds this many times the octave's least period on both sides of its centre
+BEFORE, AFTER = 3, 5  # a tile reaches this many times the octave's least period around its centre
 TOGETHER = 16  # neighbouring tiles in a row
 BATCH_WORDS = 1 << 20
 
@@ -44,13 +44,13 @@ def tile_centres(words: np.ndarray) -> Iterator[tuple[int, list[int]]]:
     """Least period and centres of neighbouring tiles that may hold a run."""
     size, blocks = 1, mix(words.astype(np.uint64))
     while PERIODS * size <= len(words):
-        centres = blocks[2 * size :: 2 * size]
-        earlier = blocks[: 2 * size * len(centres)].reshape(-1, 2 * size)[:, 1 : size + 1]
-        places = 2 * size * (np.flatnonzero((earlier == centres[:, None]).any(axis=1)) + 1)
-        for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * size) + 1) if len(places) else ():
+        blocks = mix(blocks[:-size] * np.uint64(0x9E3779B97F4A7C15) + blocks[size:])  # of twice the size
+        centres = blocks[2 * size :: size]
+        earlier = blocks[1 : 1 + size * len(centres)].reshape(-1, size)
+        places = size * (np.flatnonzero((earlier == centres[:, None]).any(axis=1)) + 2)
+        for near in np.split(places, np.flatnonzero(np.diff(places) > size) + 1) if len(places) else ():
             for k in range(0, len(near), TOGETHER):
                 yield size, near[k : k + TOGETHER].tolist()
-        blocks = mix(blocks[:-size] * np.uint64(0x9E3779B97F4A7C15) + blocks[size:])
         size *= 2
 
 
@@ -77,7 +77,7 @@ def tile_runs(words: list[int], centre: int, size: int) -> Iterator[tuple[int, i
         while least + onward[least] < period:
             least += 1
         same = onward[len(after) + 2 * size - period]
-        if same >= period and (least == period or period % least):
+        if same >= 2 * period and (least == period or period % least):
             yield period, centre - period - back[period], centre + same
 
 
@@ -96,8 +96,8 @@ def _tiles(docs: DataFrame) -> DataFrame:
                         rows.append((row, doc, text.as_py(), None, None, None, None))
                         held += len(words)
                         whole = False
-                    first = max(0, centres[0] - REACH * size)
-                    rows.append((row, None, None, size, first, centres, words[first : centres[-1] + REACH * size]))
+                    first = max(0, centres[0] - BEFORE * size)
+                    rows.append((row, None, None, size, first, centres, words[first : centres[-1] + AFTER * size]))
                     held += len(rows[-1][-1])
                     if held >= BATCH_WORDS:
                         yield batch_of(rows)
@@ -121,8 +121,8 @@ def _fragments(tiles: DataFrame) -> DataFrame:
             found = []
             for row, size, first, places, held in zip(rows, sizes, firsts, centres, words):
                 for place in places:
-                    begin = max(first, place - REACH * size)
-                    tile = held[begin - first : place - first + REACH * size]
+                    begin = max(first, place - BEFORE * size)
+                    tile = held[begin - first : place - first + AFTER * size]
                     found += [(row, p, begin + start, begin + stop) for p, start, stop in tile_runs(tile, place - begin, size)]
             return list(zip(*found)) or [[]] * 4
 
