@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import jaccard_join, jobs, mixing, packing, repeated_passages, toxicity
-from cohortlens.llm.batches import numbered
+from cohortlens.llm.batches import numbered, own_steps
 from cohortlens.plans.io import write_table
 from cohortlens.session import new_output_dir
 
@@ -82,6 +82,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents; each result is written before the next stage reads it."""
     docs, folder = jobs.read(spark, tables_dir, "documents"), new_output_dir(spark, "corpus_pipeline")
     for name, stage in STAGES:
-        write_table(stage(spark, docs, tables_dir), f"{folder}/{name}")
+        with own_steps(spark):
+            write_table(stage(spark, docs, tables_dir), f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
