@@ -172,9 +172,8 @@ bought AS (
 PRODUCT_CROSS_SELL_SQL = f"""
 WITH {_PRODUCT_DAYS},
 starts AS (SELECT customer_id, product_id, min(sale_date) AS start FROM bought GROUP BY ALL)
-SELECT a.product_id AS first_product_id, b.product_id AS next_product_id,
-       (SELECT count(*) FROM starts s WHERE s.product_id = a.product_id) AS first_buyers,
-       count(t.start) AS later_buyers, count(t.start) / nullif(first_buyers, 0) AS share,
+SELECT a.product_id AS first_product_id, b.product_id AS next_product_id, count(s.start) AS first_buyers,
+       count(t.start) AS later_buyers, count(t.start) / nullif(count(s.start), 0) AS share,
        avg(t.start - s.start) AS avg_days
 FROM products a JOIN products b ON a.product_id <> b.product_id
 LEFT JOIN starts s ON s.product_id = a.product_id

@@ -13,7 +13,10 @@ from cohortlens.operators.churn import rounded_pct
 from cohortlens.operators.reference_sql import SALE_MONTHS_CTE
 from cohortlens.operators.sales import known_customer_months, with_sale_month
 
-BY_CUSTOMER = Window.partitionBy("customer_id").orderBy("order_month")
+
+def in_months(value: Column) -> Column:
+    """A window function over each customer's months in order."""
+    return value.over(Window.partitionBy("customer_id").orderBy("order_month"))
 
 
 def monthly_churn_restatement(lines: DataFrame) -> DataFrame:
@@ -27,13 +30,13 @@ def monthly_churn_restatement(lines: DataFrame) -> DataFrame:
         with_sale_month(lines.select("customer_id", "order_date", "loaded_at")).where("order_month is not null")
         .groupBy("customer_id", "order_month").agg(F.min("loaded_at").alias("known_at"))
     )
-    follows = F.col("customer_id").isNotNull() & (F.lead("order_month").over(BY_CUSTOMER) == F.add_months("order_month", 1))
+    follows = F.col("customer_id").isNotNull() & (in_months(F.lead("order_month")) == F.add_months("order_month", 1))
     reportable = F.add_months("order_month", 2).cast("timestamp_ntz")
     flags = known.select(
         "order_month",
         (F.col("known_at") < reportable).alias("first"),
         F.coalesce(follows, F.lit(False)).alias("stayed_now"),
-        F.coalesce(follows & (F.lead("known_at").over(BY_CUSTOMER) < reportable), F.lit(False)).alias("stayed_first"),
+        F.coalesce(follows & (in_months(F.lead("known_at")) < reportable), F.lit(False)).alias("stayed_first"),
     )
     counts = flags.groupBy("order_month").agg(
         F.count_if("first").alias("active_clients_first"),
@@ -64,9 +67,9 @@ def monthly_revenue_bridge(lines: DataFrame) -> DataFrame:
     revenue = (
         with_sale_month(lines.select("customer_id", "order_date", "sales")).where("order_month is not null")
         .groupBy("customer_id", "order_month").agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("revenue"))
-        .withColumn("before", F.lag("order_month").over(BY_CUSTOMER))
-        .withColumn("base", F.lag("revenue").over(BY_CUSTOMER))
-        .withColumn("after", F.lead("order_month").over(BY_CUSTOMER))
+        .withColumn("before", in_months(F.lag("order_month")))
+        .withColumn("base", in_months(F.lag("revenue")))
+        .withColumn("after", in_months(F.lead("order_month")))
         .withColumn("stays", F.coalesce(F.col("before") == F.add_months("order_month", -1), F.lit(False)))
     )
     now, change = F.col("revenue"), F.col("revenue") - F.col("base")
@@ -125,7 +128,7 @@ def churn_label_agreement(lines: DataFrame, labels: DataFrame, sources: DataFram
         "customer_id", "label_month",
         F.when(F.col("says_1"), weight).otherwise(0).alias("for"), F.when(F.col("says_0"), weight).otherwise(0).alias("against"),
     )
-    buys_on = F.coalesce(F.lead("order_month").over(BY_CUSTOMER) == F.add_months("order_month", 1), F.lit(False))
+    buys_on = F.coalesce(in_months(F.lead("order_month")) == F.add_months("order_month", 1), F.lit(False))
     stops = (
         known_customer_months(lines).withColumn("buys_on", buys_on).where("not buys_on")
         .select("customer_id", F.add_months("order_month", 1).alias("label_month"), F.lit(True).alias("stopped"))

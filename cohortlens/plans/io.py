@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,26 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def build_table(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, built from ``df`` unless it is there already.
+
+    It is written beside ``path`` and renamed once it is whole.  A stopped run therefore leaves no part
+    of it in place, and a rerun gives the same table.  Nothing that exists is replaced: to build from
+    changed input, name another folder.
+    """
+    spark = df.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        log.info("%s is kept as it is", path)
+    else:
+        unfinished = f"{path}-{uuid.uuid4().hex}"
+        write_table(df, unfinished)
+        if not files.rename(spark._jvm.org.apache.hadoop.fs.Path(unfinished), target):
+            raise FileExistsError(f"{path} appeared while its table was written to {unfinished}")
+    return read_back(spark, path, like=df)
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
     """Read a written table, with the schema of the frame that produced it when given."""
     reader = spark.read

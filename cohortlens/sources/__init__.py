@@ -4,6 +4,7 @@ from cohortlens.sources.tables import (
     ACCOUNT_UPDATES_SCHEMA,
     ACCOUNTS_SCHEMA,
     CHURN_LABELS_SCHEMA,
+    LABEL_SOURCES_SCHEMA,
     ORDER_LINES_SCHEMA,
     PRODUCTS_SCHEMA,
     SCHEMAS,
@@ -15,6 +16,7 @@ __all__ = [
     "ACCOUNTS_SCHEMA",
     "ACCOUNT_UPDATES_SCHEMA",
     "CHURN_LABELS_SCHEMA",
+    "LABEL_SOURCES_SCHEMA",
     "ORDER_LINES_SCHEMA",
     "PRODUCTS_SCHEMA",
     "SCHEMAS",

@@ -82,6 +82,15 @@ CHURN_LABELS_SCHEMA = _schema(
     ("reason", StringType()),
 )
 
+LABEL_SOURCES_SCHEMA = _schema(
+    ("customer_id", LongType()),
+    ("label_month", DateType()),
+    ("recorded_at", TimestampNTZType()),
+    ("source_kind", StringType()),
+    ("source_name", StringType()),
+    ("weight", IntegerType()),
+)
+
 PRODUCTS_SCHEMA = _schema(
     ("product_id", IntegerType()),
     ("product_name", StringType()),
@@ -96,6 +105,7 @@ SCHEMAS: dict[str, StructType] = {
     "accounts": ACCOUNTS_SCHEMA,
     "account_updates": ACCOUNT_UPDATES_SCHEMA,
     "churn_labels": CHURN_LABELS_SCHEMA,
+    "label_sources": LABEL_SOURCES_SCHEMA,
     "products": PRODUCTS_SCHEMA,
 }
 

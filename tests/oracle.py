@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("order_lines", "accounts", "account_updates", "churn_labels", "products")
+TABLES = ("order_lines", "accounts", "account_updates", "churn_labels", "label_sources", "products")
 
 
 def duck_rows(tables_dir: str, sql: str):
@@ -34,6 +34,8 @@ def _norm(v):
         return float(f"{float(v):.12g}")
     if isinstance(v, int):
         return float(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(map(_norm, v))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
