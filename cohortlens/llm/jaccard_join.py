@@ -13,10 +13,11 @@ similar sets share a list.  Set relations then spare most comparisons:
 
 Comparisons with representatives are repeated with others until they have cost as much as comparing
 all open pairs, or link nothing more; then all these pairs are compared, so no link is lost.  Lists are
-cut into blocks by the size of their sets, and only blocks of like size meet.
+cut into blocks by the size of their sets, and only blocks of like size meet; the sets that are already
+in the representative's group only meet those outside it.
 
 Pairs that are left are ruled out by sketches of about one bit a shingle before any text is read.
-Texts then travel for one pair a document first, which joins most groups; the other pairs of a group
+Texts then travel for a few pairs a document first, which joins most groups; the other pairs of a group
 need no comparison any more, and only those between groups follow.
 """
 
@@ -27,18 +28,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import map_batches, mix, numbered, run_hashes, stored, word_hashes
 
 SHINGLE = 5
 PERCENT = 75
-FREQUENT = 2_000_000  # a shingle is frequent if it makes up more than one in this many of all
+FREQUENT = 500_000  # shingles whose counts order the sets
+LEAST_COUNT = 4
 BATCH_SHINGLES = 1 << 21
+PART_BYTES = 1 << 25  # of texts whose shingles are counted in one task
 BITMAP = 4  # 64-bit numbers in the bitmap of a set
 SALTS = 16  # parts of the pairs that share a document
-FULL_COST = 40  # comparing two listed sets costs a fortieth of a set's part in one more turn
+FEW = 4  # pairs of a document whose texts are read first
+FULL_COST = 100  # so many pairs of listed sets cost as much to compare as a listed set in one more turn
 
 
 def shingles(text: bytes | None, words: int = SHINGLE) -> np.ndarray:
@@ -48,37 +52,63 @@ def shingles(text: bytes | None, words: int = SHINGLE) -> np.ndarray:
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of frequent shingles, ``FREQUENT`` at most, and counts; they only order sets."""
+    """Sorted hashes of the most frequent shingles, ``FREQUENT`` at most, and counts; they only order sets.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    All shingles are counted.  They travel packed, by ranges of their hashes, whose number grows with the
+    texts; a shingle of many texts is summed up before.
+    """
+    bytes_in = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + bytes_in // PART_BYTES
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def counted() -> pa.RecordBatch:
+        def packed() -> pa.RecordBatch:
             found, n = np.unique(np.concatenate(held), return_counts=True)
-            often = n > max(2, size // FREQUENT)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.append(found[often].view(np.int64), 0)), pa.array(np.append(n[often], 0)),
-                 pa.array(np.append(np.zeros(often.sum(), np.int64), size))],
-                names=["shingle", "n", "total"],
-            )
+            cuts = np.searchsorted(found >> np.uint64(32), [-(-(k << 32) // parts) for k in range(1, parts)])
+            split = lambda x: pa.array([part.tobytes() for part in np.split(x, cuts)], pa.binary())
+            columns = [pa.array(range(parts), pa.int64()), split(found), split(n.astype(np.uint32))]
+            return pa.RecordBatch.from_arrays(columns, names=["part", "found", "n"])
 
         for batch in batches:
             for text in batch.column(0).cast(pa.binary()).to_pylist():
                 held.append(shingles(text))
                 size += len(held[-1])
                 if size >= BATCH_SHINGLES:
-                    yield counted()
+                    yield packed()
                     held, size = [], 0
+        if size:
+            yield packed()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
+
+        def counted() -> pa.RecordBatch:
+            found, n = (np.concatenate([np.frombuffer(x, kind) for x in xs]) for xs, kind in zip(zip(*held), (np.uint64, np.uint32)))
+            order = np.argsort(found, kind="stable")
+            found, first = np.unique(found[order], return_index=True)
+            n = np.add.reduceat(n[order].astype(np.int64), first) if len(found) else n.astype(np.int64)
+            often = n >= LEAST_COUNT
+            columns = [pa.array(found[often].view(np.int64)), pa.array(n[often])]
+            return pa.RecordBatch.from_arrays(columns, names=["shingle", "n"])
+
+        for batch in batches:
+            for number, *packs in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and number != part:
+                    yield counted()
+                    held = []
+                part = number
+                held.append(packs)
         if held:
             yield counted()
 
-    counts = stored(
-        docs.select("text").mapInArrow(run, "shingle long, n long, total long")
-        .groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    )
-    total = counts.agg(F.sum("total")).first()[0] or 0
-    rows = counts.where(F.col("n") > max(3, total // FREQUENT)).select("shingle", "n").toPandas()
-    found, n = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    packs = docs.select("text").mapInArrow(pack, "part long, found binary, n binary")
+    counts = stored(packs.repartition("part").sortWithinPartitions("part").mapInArrow(count, "shingle long, n long"))
+    by_count = Window.partitionBy().orderBy(F.desc("n"))  # one row per count that occurs
+    held = counts.groupBy("n").agg(F.count("*").alias("shingles")).withColumn("held", F.sum("shingles").over(by_count))
+    least = held.where(F.col("held") <= FREQUENT).agg(F.min("n")).first()[0] or math.inf
+    rows = counts.where(F.col("n") >= least).toArrow()
+    found, n = rows["shingle"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     order = np.argsort(found)
     return found[order], n[order]
 
@@ -176,18 +206,21 @@ def _regroup(groups: DataFrame, links: DataFrame) -> DataFrame:
 def connect(edges: DataFrame) -> DataFrame:
     """``node, root`` of the connected nodes of edges ``u > v``; the root is the smallest node.
 
-    Alternates large-star and small-star steps, which need few rounds even for long chains.
+    Alternates large-star and small-star steps, which need few rounds even for long chains, until
+    every node has one edge to a root.
     """
     while True:
+        ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(
+            edges.select(F.col("v").alias("node"), F.lit(0).alias("up"))
+        )
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least")).where("up > 1 or up > least").isEmpty():
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
-        following = stored(small.where("u <> v").distinct())
-        if following.exceptAll(edges).isEmpty() and edges.exceptAll(following).isEmpty():
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        edges = following
+        edges = stored(small.where("u <> v").distinct())
 
 
 def _may_link(a: str, b: str) -> Column:
@@ -216,54 +249,65 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         sets.select("row_id", "doc_id", "n", "content").join(classes, ["content", "n"], "left")
         .select("row_id", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "row_id").alias("first"))
     )
+    early = F.expr(f"{100 + PERCENT} * (n - at) >= {2 * PERCENT} * n").alias("early")
     entries = (
         sets.join(first.where("row_id = first").select("row_id"), "row_id")
         .select("row_id", "n", F.posexplode("prefix").alias("at", "shingle"))
-        .withColumn("early", F.expr(f"{100 + PERCENT} * (n - at) >= {2 * PERCENT} * n"))
     )
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("sets"), F.max("early").alias("early"))
-    lists = stored(entries.join(shared.where("sets > 1 and early").select("shingle"), "shingle"))
+    shared = (
+        entries.select("shingle", "row_id", early).groupBy("shingle")
+        .agg(F.count("*").alias("sets"), F.max("early").alias("early"), F.bit_xor(F.xxhash64("row_id")).alias("list"))
+        .where("sets > 1 and early").select("shingle", "list")
+    )
+    # Lists of the same sets, such as those of a common passage, are one.
+    lists = stored(
+        entries.join(shared, "shingle").groupBy("list", "row_id")
+        .agg(F.min("n").alias("n"), F.min("at").alias("at")).select("*", early)
+    )
     listed = lists.select("row_id").distinct()
     texts, sketches = docs.drop("doc_id"), sets.select("row_id", "n", "sketch")
     groups = stored(sets.join(listed, "row_id").select("row_id", "bits", F.col("row_id").alias("grp")))
 
-    spent, turn, merged, listed = 0, 0, True, None
-    while True:
+    spent, turn, merged, finish, listed = 0, 0, True, False, None
+    while not finish:
         open_lists = lists.join(groups, "row_id")
         head = F.struct("row_id", "n", "at", "grp", "bits")
-        several = open_lists.groupBy("shingle").agg(
+        several = open_lists.groupBy("list").agg(
             F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("sets"),
-            F.count_if("early").alias("heads"),
-            F.min_by(head, F.when(F.col("early"), F.xxhash64("row_id", F.lit(turn)))).alias("head"),
+            F.min_by(head, F.when(F.col("early"), F.xxhash64("row_id", "list", F.lit(turn)))).alias("head"),
         ).where("low <> high")
-        open_lists = listed = stored(open_lists.join(several, "shingle").drop("low", "high"), replaces=listed)
-        each, full = open_lists.agg(F.count("*"), F.coalesce(F.sum("heads"), F.lit(0))).first()
+        open_lists = listed = stored(open_lists.join(several, "list").drop("low", "high"), replaces=listed)
+        each, full = open_lists.agg(
+            F.count("*"), F.coalesce(F.sum(F.when(F.col("grp") != F.col("head.grp"), F.col("sets"))), F.lit(0))
+        ).first()
         spent += FULL_COST * each
         finish = not merged or full <= spent
+        apart = open_lists.where("grp <> head.grp")
         if finish:
+            # Of two sets in different groups, one at least is not in that of the representative.
             # Similar sets lie in the same band of sizes or in neighbouring ones.
             band = F.floor(F.log("n") / (1.001 * math.log(100 / PERCENT)))
-            other = open_lists.select("shingle", band.alias("band"), *(F.col(c).alias(f"b_{c}") for c in ("row_id", "n", "at", "grp", "bits")))
+            other = open_lists.select("list", band.alias("band"), *(F.col(c).alias(f"b_{c}") for c in ("row_id", "n", "at", "grp", "bits")))
             pairs = (
-                open_lists.where("early").withColumn("band", F.explode(F.array(band, band + 1))).join(other, ["shingle", "band"])
-                .where("row_id <> b_row_id and grp <> b_grp and n <= b_n").where(_may_link("", "b_"))
+                apart.withColumn("band", F.explode(F.array(band - 1, band, band + 1))).join(other, ["list", "band"])
+                .where("grp <> b_grp and (b_grp = head.grp or row_id < b_row_id)").where(_may_link("", "b_"))
                 .select(F.least("row_id", "b_row_id").alias("a"), F.greatest("row_id", "b_row_id").alias("b"))
             )
         else:
-            pairs = open_lists.where("grp <> head.grp").where(_may_link("", "head.")).select(
+            pairs = apart.where(_may_link("", "head.")).select(
                 F.least("row_id", "head.row_id").alias("a"), F.greatest("row_id", "head.row_id").alias("b")
             )
         near = stored(_alike(stored(pairs.distinct()), sketches))
         merged = False
-        for one_each in (True, False):
+        for few in (True, False) if finish else (True,):
             grp = lambda side: groups.select(F.col("row_id").alias(side), F.col("grp").alias(f"{side}_grp"))
-            apart = near.join(grp("a"), "a").join(grp("b"), "b").where("a_grp <> b_grp").select("a", "b")
-            chosen = stored(apart.groupBy("b").agg(F.min("a").alias("a")) if one_each else apart)
+            open_pairs = near.join(grp("a"), "a").join(grp("b"), "b").where("a_grp <> b_grp").select("a", "b")
+            part = F.pmod(F.xxhash64("a"), F.lit(FEW)).alias("part")
+            chosen = open_pairs.groupBy("b", part).agg(F.min_by("a", F.xxhash64("a", "b")).alias("a")).drop("part")
+            chosen = stored(chosen if few else open_pairs)
             links = stored(_links(chosen, texts))
             if not links.isEmpty():
                 groups, merged = _regroup(groups, links), True
-        if finish:
-            break
         turn += 1
     found = first.join(groups.withColumnRenamed("row_id", "first"), "first", "left").select(
         "doc_id", "n_shingles", "row_id", F.coalesce("grp", "first").alias("component_row")
