@@ -39,7 +39,7 @@ FREQUENT = 500_000  # shingles whose counts order the sets
 LEAST_COUNT = 4
 BATCH_SHINGLES = 1 << 21
 PART_BYTES = 1 << 25  # of texts whose shingles are counted in one task
-BITMAP = 4  # 64-bit numbers in the bitmap of a set
+BITMAP = 16  # 64-bit numbers in the bitmap of a set
 SALTS = 16  # parts of the pairs that share a document
 FEW = 4  # pairs of a document whose texts are read first
 FULL_COST = 100  # so many pairs of listed sets cost as much to compare as a listed set in one more turn
@@ -281,7 +281,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.count("*"), F.coalesce(F.sum(F.when(F.col("grp") != F.col("head.grp"), F.col("sets"))), F.lit(0))
         ).first()
         spent += FULL_COST * each
-        finish = not merged or full <= spent
+        finish = turn > 0 and (not merged or full <= spent)
         apart = open_lists.where("grp <> head.grp")
         if finish:
             # Of two sets in different groups, one at least is not in that of the representative.
