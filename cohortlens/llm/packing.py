@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
@@ -85,7 +86,8 @@ def pack_documents(
     Every document is its tokens and then ``end_id``; each id lies in exactly one piece.  A null or
     empty text is just ``end_id``.  Repeated rows are packed one by one; an empty table gives an
     empty result.  ``ids`` is null unless ``with_ids``.  ``ranks_file`` must lie at the same path on
-    every executor.  Each task packs its own rows, so no data moves.
+    every executor, and beside it the same vocabulary as a ``.json`` file, which encodes texts with about
+    a million blanks or more in a row.  Each task packs its own rows, so no data moves.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,10 +122,17 @@ def pack_documents(
                 [*(pa.array(c, pa.int64()) for c in numbers), pa.array(pieces, pa.list_(pa.int32()))], names=NAMES
             )
 
+        def encode(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # blanks in a row beyond what its pattern can hold; the same vocabulary, only slower
+                slow = Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+                return slow.encode(text, add_special_tokens=False).ids
+
         held, tokens = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text or ""), end_id], "<u4")
                 held.append((doc_id, ids))
                 tokens += len(ids)
                 if tokens >= BUFFER:

@@ -156,3 +156,13 @@ def test_events_fold_into_final_messages(spark):
         assert row.n_turns == len(folded[row.conv_id]) and row.loss_chars == len(said)
         assert row.turns_sha256 == digest("".join(f"{r}\n{t}\n" for r, t in folded[row.conv_id]))
         assert row.loss_sha256 == digest(said)
+
+
+def test_packing_survives_two_million_blanks(spark):
+    # A made-up text with more blanks in a row than the fast encoder's pattern can hold.
+    text = "a" + " " * 2_000_000 + "b"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    found = packing.pack_documents(docs, f"{vocabulary}.tiktoken").orderBy("start").collect()
+    expected = Tokenizer.from_file(f"{vocabulary}.json").encode(text, add_special_tokens=False).ids
+    assert [i for r in found for i in r.ids] == [*expected, 0]
