@@ -120,34 +120,6 @@ def returned_next_month(lines: DataFrame) -> DataFrame:
     )
 
 
-MONTHLY_CHURN_SQL = f"""
-WITH {SALE_MONTHS_CTE},
-pairs AS (SELECT DISTINCT customer_id, order_month FROM sale_months),
-flagged AS (
-    SELECT p.*, (p.customer_id IS NOT NULL AND p.order_month IS NOT NULL AND EXISTS (
-        SELECT 1 FROM pairs q WHERE q.customer_id = p.customer_id
-                              AND q.order_month = (p.order_month + INTERVAL 1 MONTH)::DATE)) AS returned
-    FROM pairs p
-),
-agg AS (
-    SELECT order_month, count(*)::BIGINT AS active_clients,
-           sum(CASE WHEN returned THEN 1 ELSE 0 END)::BIGINT AS clients_returned_next_month
-    FROM flagged GROUP BY order_month
-)
-SELECT *, active_clients - clients_returned_next_month AS churn_clients,
-       (((active_clients - clients_returned_next_month) * 20000 + active_clients) // (2 * active_clients) / 100.0)
-           ::DECIMAL(5,2) AS churn_rate_pct
-FROM agg ORDER BY order_month ASC NULLS LAST
-"""
-
-MONTHLY_CHURN_OBSERVABLE_SQL = f"""
-SELECT * FROM ({MONTHLY_CHURN_SQL}) m
-WHERE order_month IS NOT NULL
-  AND order_month < (SELECT max(date_trunc('month', try_strptime(trim(order_date), '%m/%d/%Y'))::DATE)
-                     FROM order_lines
-                     WHERE regexp_full_match(trim(order_date), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}'))
-"""
-
 MONTHLY_RETURNS_BY_ROW_SQL = f"""
 WITH {SALE_MONTHS_CTE},
 pairs AS (SELECT DISTINCT customer_id, order_month FROM sale_months WHERE customer_id IS NOT NULL)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import accounts as acc
-from cohortlens.plans.io import output_location, read_back, write_table
+from cohortlens.plans.io import build_table, output_location, write_table
 from cohortlens.session import ensure_checkpoint_dir
 from cohortlens.sources import read_table
 
@@ -89,8 +89,7 @@ def account_history(spark: SparkSession, tables_dir: str, output_dir: str | None
         read_table(spark, tables_dir, "accounts"), read_table(spark, tables_dir, "account_updates")
     )
     path = output_location(spark, "account_history", output_dir)
-    write_table(history, path)
-    return read_back(spark, path, like=history)
+    return build_table(history, path)
 
 
 def account_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

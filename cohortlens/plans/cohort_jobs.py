@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import churn, cohorts, ltv
 from cohortlens.operators.sales import customer_months as reduce_to_customer_months
-from cohortlens.plans.io import output_location, read_back, write_table
+from cohortlens.plans.io import build_table, output_location
 from cohortlens.sources import read_table
 
 SUITE_REPORTS = ("cohort_report", "monthly_churn", "customer_ltv", "cohort_ltv_summary")
@@ -22,14 +20,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the cohort-by-month report, store it as a table and return it.
 
-    Every run writes a new folder, below ``output_dir`` if given, and returns
-    its rows.  A rerun after a stop therefore gives the same table, and nothing
-    that an earlier run left is read or replaced.
+    ``output_dir`` itself is the table.  A rerun after a stop builds it whole, and
+    a rerun after a finished run returns it as it is.
     """
     report = cohorts.cohort_report(_lines(spark, tables_dir))
-    path = f"{output_location(spark, 'cohort_report', output_dir)}/{uuid.uuid4().hex}"
-    write_table(report, path)
-    return cohorts.sort_by_cohort(read_back(spark, path, like=report))
+    return cohorts.sort_by_cohort(build_table(report, output_location(spark, "cohort_report", output_dir)))
 
 
 def cohort_cumulative_ltv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,13 +158,11 @@ def run_cohort_suite(
     """
     base = output_location(spark, "cohort_suite", output_dir)
     months = reduce_to_customer_months(lines)
-    write_table(months, f"{base}/customer_months")
-    stored_months = read_back(spark, f"{base}/customer_months", like=months)
+    stored_months = build_table(months, f"{base}/customer_months")
     derived = suite_reports(stored_months)
     stored = {"customer_months": stored_months}
     for name in SUITE_REPORTS:
-        write_table(derived[name], f"{base}/{name}")
-        stored[name] = read_back(spark, f"{base}/{name}", like=derived[name])
+        stored[name] = build_table(derived[name], f"{base}/{name}")
     counts = None
     for name, table in stored.items():
         row = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")

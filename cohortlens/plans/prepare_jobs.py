@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import enrich, prepare, quality
-from cohortlens.plans.io import output_location, read_back, report, write_table
+from cohortlens.plans.io import build_table, output_location, read_back, report, write_table
 from cohortlens.functions.dates import sale_date
 from cohortlens.sources import read_table, table_path
 
@@ -57,15 +57,15 @@ def derive_order_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sales_date_backfill(
-    spark: SparkSession, lines: DataFrame, output_dir: str | None = None
+    spark: SparkSession, lines: DataFrame, output_dir: str | None = None, strict: bool = True
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Strictly parse every row's date, store the cleaned table and read it back.
+    """Parse every row's date, store the cleaned table and read it back.
 
-    Any invalid non-NULL date text fails the write; the commit protocol then
-    publishes no file.  After a successful write the NULL-date count is taken
+    Any invalid non-NULL date text fails the job, which then leaves no table,
+    unless ``strict`` is off: the text then stays, without a clean date.  After a successful write the NULL-date count is taken
     from the stored table with a one-column scan.
     """
-    cleaned = prepare.backfill_sale_dates(lines, strict=True)
+    cleaned = prepare.backfill_sale_dates(lines, strict)
     path = output_location(spark, "sales_date_backfill", output_dir)
     write_table(cleaned, path)
     stored = read_back(spark, path, like=cleaned)
@@ -74,7 +74,8 @@ def run_sales_date_backfill(
 
 
 def sales_date_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_sales_date_backfill(spark, _lines(spark, tables_dir))[0]
+    """Clean dates of all lines of a raw export, whose unreadable texts are accepted."""
+    return run_sales_date_backfill(spark, _lines(spark, tables_dir), strict=False)[0]
 
 
 def run_backfill_order_date(spark: SparkSession, lines: DataFrame, output_dir: str | None = None) -> DataFrame:
@@ -84,9 +85,8 @@ def run_backfill_order_date(spark: SparkSession, lines: DataFrame, output_dir: s
     every input row is written.
     """
     dated = lines.withColumn("order_date_clean", sale_date("order_date"))
-    path = output_location(spark, "backfill_order_date", output_dir)
-    write_table(dated, path)
-    return read_back(spark, path, like=dated).select("row_id", "order_date", "order_date_clean")
+    stored = build_table(dated, output_location(spark, "backfill_order_date", output_dir))
+    return stored.select("row_id", "order_date", "order_date_clean")
 
 
 def backfill_order_date(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,9 +100,8 @@ def run_backfill_order_month(spark: SparkSession, lines: DataFrame, output_dir:
     written once rather than once per added column.
     """
     dated = prepare.backfill_sale_dates(lines, strict=False)
-    path = output_location(spark, "backfill_order_month", output_dir)
-    write_table(dated, path)
-    return read_back(spark, path, like=dated).select("row_id", "order_date_clean", "order_month")
+    stored = build_table(dated, output_location(spark, "backfill_order_month", output_dir))
+    return stored.select("row_id", "order_date_clean", "order_month")
 
 
 def backfill_order_month(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,10 +117,8 @@ def run_sales_date_quarantine(
     """
     base = output_location(spark, "sales_date_quarantine", output_dir)
     clean, quarantine = prepare.split_sale_dates(lines)
-    write_table(clean, f"{base}/clean")
-    write_table(quarantine, f"{base}/quarantine")
-    stored_clean = read_back(spark, f"{base}/clean", like=clean)
-    stored_quarantine = read_back(spark, f"{base}/quarantine", like=quarantine)
+    stored_clean = build_table(clean, f"{base}/clean")
+    stored_quarantine = build_table(quarantine, f"{base}/quarantine")
     tallies = stored_clean.agg(
         F.count(F.lit(1)).alias("clean"), F.count_if(F.col("order_date_clean").isNull()).alias("missing")
     ).first()

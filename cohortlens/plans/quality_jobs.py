@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import quality
-from cohortlens.plans.io import output_location, read_back, report, write_table
+from cohortlens.plans.io import build_table, output_location, report
 from cohortlens.sources import read_table
 
 
@@ -16,8 +16,7 @@ def run_order_lines_dedup(
     """Store one copy of each line; report rows read and rows dropped."""
     path = output_location(spark, "order_lines_dedup", output_dir)
     deduped = quality.drop_exact_repeats(lines)
-    write_table(deduped, path)
-    stored = read_back(spark, path, like=deduped)
+    stored = build_table(deduped, path)
     read_n, kept_n = lines.count(), stored.count()
     return stored, report("order_lines_dedup", rows_read=read_n, rows_dropped=read_n - kept_n)
 
@@ -36,11 +35,9 @@ def run_order_line_validation(
         read_table(spark, tables_dir, "accounts"),
         read_table(spark, tables_dir, "products"),
     )
-    write_table(violations, f"{base}/violations")
-    stored = read_back(spark, f"{base}/violations", like=violations)
+    stored = build_table(violations, f"{base}/violations")
     summary = quality.violation_summary(stored)
-    write_table(summary, f"{base}/summary")
-    return stored, read_back(spark, f"{base}/summary", like=summary)
+    return stored, build_table(summary, f"{base}/summary")
 
 
 def order_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,7 +129,9 @@ def run_first_purchase(spark: SparkSession, source: StreamSource, output_dir: st
             .select("customer_id", "f.row_id", "f.loaded_at", "f.customer_name")
         )
         if path_exists(spark, events_path):
-            seen = spark.read.parquet(events_path).where(F.col("batch_id") < batch_id).select("customer_id")
+            # With a schema, a folder that holds no finished file yet is an empty table.
+            events = spark.read.schema("customer_id long, batch_id long").parquet(events_path)
+            seen = events.where(F.col("batch_id") < batch_id).select("customer_id")
             firsts = firsts.join(seen, "customer_id", "left_anti")
         write_batch(firsts, events_path, batch_id)
 

@@ -4,15 +4,15 @@ import os
 
 import pytest
 
-from cohortlens.operators import churn, cohorts, ltv
+from cohortlens.operators import cohorts, ltv
 from cohortlens.operators.sales import customer_months as reduce_to_customer_months
 from cohortlens.plans import cohort_jobs
 from cohortlens.sources import read_table
 from tests.oracle import assert_matches
+from tests.test_monthly_churn import churn_by_sets, sorted_rows
 
 REFERENCE = {
     "cohort_report": cohorts.COHORT_REPORT_SQL,
-    "monthly_churn": churn.MONTHLY_CHURN_SQL,
     "customer_ltv": ltv.CUSTOMER_LTV_SQL,
     "cohort_ltv_summary": ltv.COHORT_LTV_SUMMARY_SQL,
 }
@@ -28,6 +28,7 @@ def test_suite_reports_match_sql(spark, tables_dir, tmp_path):
     counts, stored = cohort_jobs.run_cohort_suite(spark, lines, str(tmp_path / "suite"))
     for name, sql in REFERENCE.items():
         assert_matches(stored[name], tables_dir, sql)
+    assert sorted_rows(stored["monthly_churn"]) == sorted_rows(churn_by_sets(tables_dir))
     got = {r.output: r.rows for r in counts.collect()}
     assert set(got) == {"customer_months", *cohort_jobs.SUITE_REPORTS}
     assert got == {name: table.count() for name, table in stored.items()}
@@ -44,9 +45,9 @@ def test_suite_reports_read_only_the_stored_months(spark, data_root, tmp_path):
         assert files and all(f"{target}/" in f for f in files)
 
 
-def test_suite_refuses_existing_folder(spark, data_root, tmp_path):
+def test_suite_rerun_gives_the_same_tables(spark, data_root, tmp_path):
     lines = read_table(spark, os.path.join(data_root, "sf0.001"), "order_lines")
     target = str(tmp_path / "suite")
-    cohort_jobs.run_cohort_suite(spark, lines, target)
-    with pytest.raises(Exception):
-        cohort_jobs.run_cohort_suite(spark, lines, target)
+    first, _ = cohort_jobs.run_cohort_suite(spark, lines, target)
+    second, _ = cohort_jobs.run_cohort_suite(spark, lines, target)
+    assert first.collect() == second.collect()

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortlens.operators.accounts import account_identity_groups
-from cohortlens.plans import cohort_jobs
+from cohortlens.plans import account_jobs, cohort_jobs, model_jobs, prepare_jobs
 from cohortlens.streaming import jobs
 
 
@@ -13,10 +13,23 @@ def tables_dir(data_root):
 
 
 def test_cohort_report_can_be_rerun_into_its_folder(spark, tables_dir, tmp_path):
+    (tmp_path / "report-0" / "_temporary").mkdir(parents=True)  # as a stopped run leaves it
     first = cohort_jobs.cohort_report(spark, tables_dir, str(tmp_path / "report"))
-    (tmp_path / "report" / "_temporary").mkdir()  # as a stopped run leaves it
     second = cohort_jobs.cohort_report(spark, tables_dir, str(tmp_path / "report"))
     assert first.collect() == second.collect() != []
+    assert sorted(map(str, spark.read.parquet(str(tmp_path / "report")).collect())) == sorted(map(str, first.collect()))
+
+
+@pytest.mark.parametrize("job", [account_jobs.account_history, prepare_jobs.backfill_order_date, model_jobs.churn_risk_scores])
+def test_jobs_can_be_rerun_into_their_folder(spark, tables_dir, tmp_path, job):
+    first, second = (job(spark, tables_dir, str(tmp_path / "table")).count() for _ in range(2))
+    assert first == second > 0
+
+
+def test_first_purchases_go_on_after_a_half_written_batch(spark, tables_dir, tmp_path):
+    (tmp_path / "events" / "batch_id=0" / "_temporary" / "0").mkdir(parents=True)
+    found = jobs.stream_first_purchase(spark, tables_dir, str(tmp_path))
+    assert found.count() == found.select("customer_id").distinct().count() > 0
 
 
 def test_long_chain_of_names_is_one_group(spark):
