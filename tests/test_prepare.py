@@ -114,9 +114,8 @@ def test_lenient_backfill_keeps_bad_texts_as_null(spark, tmp_path):
     assert got == [(1, dt.date(2020, 1, 5), dt.date(2020, 1, 1)), (2, None, None), (3, None, None)]
 
 
-def test_backfill_refuses_existing_folder(spark, tmp_path):
+def test_backfill_keeps_an_existing_table(spark, tmp_path):
     lines = order_lines_rows(spark, [(1, 1, "1/5/2020", "1.00")])
     target = str(tmp_path / "d")
-    prepare_jobs.run_backfill_order_date(spark, lines, target)
-    with pytest.raises(PySparkException):
-        prepare_jobs.run_backfill_order_date(spark, lines, target)
+    first = prepare_jobs.run_backfill_order_date(spark, lines, target).collect()
+    assert prepare_jobs.run_backfill_order_date(spark, lines.where("false"), target).collect() == first != []
