@@ -113,23 +113,45 @@ def _tiles(docs: DataFrame) -> DataFrame:
     return docs.select("row_id", "doc_id", "text").mapInArrow(run, TILES)
 
 
-def _fragments(tiles: DataFrame) -> DataFrame:
-    """``row_id, period, start, stop`` of what each tile shows of a run."""
+def extended(words: np.ndarray, period: int, start: int, stop: int) -> tuple[int, int]:
+    """How far a stretch that repeats with a period goes on, on both sides."""
+    before = np.flatnonzero(words[:start] != words[period : period + start])
+    after = np.flatnonzero(words[stop:] != words[stop - period : len(words) - period])
+    return int(before[-1]) + 1 if len(before) else 0, stop + int(after[0]) if len(after) else len(words)
 
-    def start():
-        def handle(rows, sizes, firsts, centres, words):
-            found = []
-            for row, size, first, places, held in zip(rows, sizes, firsts, centres, words):
-                for place in places:
-                    begin = max(first, place - BEFORE * size)
-                    tile = held[begin - first : place - first + AFTER * size]
-                    found += [(row, p, begin + start, begin + stop) for p, start, stop in tile_runs(tile, place - begin, size)]
-            return list(zip(*found)) or [[]] * 4
 
-        return handle
+def row_runs(words: np.ndarray, centres: list[int], size: int) -> Iterator[tuple[int, int, int]]:
+    """Period, start and end of the runs that neighbouring tiles of one octave show.
+
+    Two runs of different periods share fewer words than both periods together, so a centre deep within a
+    run has no other, and its tile is passed over.
+    """
+    known: list[tuple[int, int]] = []
+    for centre in centres:
+        if any(start <= centre - 2 * size and stop >= centre + 4 * size for start, stop in known):
+            continue
+        begin = max(0, centre - BEFORE * size)
+        tile = words[begin : centre + AFTER * size].tolist()
+        for period, start, stop in tile_runs(tile, centre - begin, size):
+            known.append(extended(words, period, begin + start, begin + stop))
+            yield period, *known[-1]
+
 
-    columns = [F.col(c) for c in ("row_id", "size", "first", "centres", "words")]
-    return map_batches(tiles, columns, "row_id long, period long, start long, stop long", start)
+def _fragments(tiles: DataFrame) -> DataFrame:
+    """``row_id, period, start, stop`` of what each row of tiles shows of a run."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            rows, sizes, firsts = (batch.column(i).to_pylist() for i in range(3))
+            for i, (row, size, first) in enumerate(zip(rows, sizes, firsts)):
+                centres, words = (batch.column(c)[i].values.to_numpy() for c in (3, 4))
+                runs = row_runs(words, (centres - first).tolist(), size)
+                found += {(row, period, first + start, first + stop) for period, start, stop in runs}
+            columns = zip(*found) if found else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row_id", "period", "start", "stop"])
+
+    return tiles.select("row_id", "size", "first", "centres", "words").mapInArrow(run, "row_id long, period long, start long, stop long")
 
 
 def _runs(fragments: DataFrame) -> DataFrame:
