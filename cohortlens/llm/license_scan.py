@@ -26,15 +26,41 @@ PHRASES = {
     "mit license": "mit",
 }
 
+def _gnu() -> list[tuple[str, str]]:
+    """Notices of the GNU licences, which differ in a naming word and the version."""
+    found = []
+    for label, name, versions in (
+        ("gpl", "", ("1", "2", "3")), ("agpl", "affero ", ("3",)), ("lgpl", "lesser ", ("2 1", "3")), ("lgpl", "library ", ("2",)),
+    ):
+        licence = f"gnu {name}general public license"
+        for thing in ("program", "library"):
+            notice = f"this {thing} is free software you can redistribute it and or modify it under the terms of the {licence} " \
+                     "as published by the free software foundation"
+            found.append((label, notice))
+            found += [(f"{label}-{v.replace(' ', '.') if ' ' in v else v + '.0'}", f"{notice} either version {v} of the license") for v in versions]
+        found.append((label, f"licensed under the {licence}"))
+        found += [(f"{label}-{v.replace(' ', '.') if ' ' in v else v + '.0'}", f"licensed under the {licence} version {v}") for v in versions]
+    return found
+
+
+def _creative_commons() -> list[tuple[str, str]]:
+    """Notices of the attribution licences with all their conditions."""
+    conditions = {"": "", "-sa": " sharealike", "-nd": " noderivatives", "-nc": " noncommercial",
+                  "-nc-sa": " noncommercial sharealike", "-nc-nd": " noncommercial noderivatives"}
+    return [
+        (f"cc-by{short}-{version}.0", wording)
+        for short, long in conditions.items() for version in "1234" for wording in (
+            f"licensed under cc by{short.replace('-', ' ')} {version} 0",
+            f"licensed under a creative commons attribution{long} {version} 0 international license",
+        )
+    ]
+
+
 # Wording of common notices; a text that covers most of one gets its label.
 TEMPLATES = (
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file except in "
      "compliance with the license you may obtain a copy of the license at"),
-    ("gpl-3.0", "this work is licensed under the gnu general public license version 3"),
-    ("gpl-2.0", "this work is licensed under the gnu general public license version 2"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-     "general public license as published by the free software foundation"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
      "associated documentation files to deal in the software without restriction"),
@@ -43,14 +69,14 @@ TEMPLATES = (
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
      "hereby granted"),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
-    ("cc-by-4.0", "licensed under cc by 4 0"),
-    ("cc-by-4.0", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-sa-4.0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    *_gnu(),
+    *_creative_commons(),
 )
 
-# The word before "general public license" names its relatives, whose notices are worded alike.
-RELATIVES = {b"affero": "agpl", b"lesser": "lgpl", b"library": "lgpl"}
+# Words that tell licences apart: a notice and its template must have the same ones.
+TELLING = frozenset(
+    "affero lesser library noncommercial nc noderivatives nd sharealike sa 0 1 2 3 4 5 6 7 8 9".split()
+)
 
 # Lower-cased words: digits, a to z and everything beyond ASCII.
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -68,18 +94,6 @@ class Span(NamedTuple):
     phrase: bool
 
 
-def named(span: Span, words: list[bytes]) -> Span:
-    """The span of a notice, with the label of the relative that it names instead of the gpl."""
-    if not span.label.startswith("gpl"):
-        return span
-    notice = words[span.first : span.last + 1]
-    before = next((w for w, *after in zip(notice, notice[1:], notice[2:]) if after == [b"general", b"public"]), b"")
-    label = span.label.replace("gpl", RELATIVES.get(before, "gpl"), 1)
-    if label == "lgpl-2.0" and words[span.last + 1 : span.last + 2] == [b"1"]:
-        label = "lgpl-2.1"
-    return span._replace(label=label)
-
-
 class LicenseAutomaton:
     """Generalised suffix automaton over the words of phrases and templates."""
 
@@ -91,6 +105,7 @@ class LicenseAutomaton:
         self.labels = [label for label, _ in templates]
         texts = [t.encode().split() for _, t in templates]
         self.sizes = [len(t) for t in texts]
+        self.telling = [{at for at, word in enumerate(t) if word.decode() in TELLING} for t in texts]
         for k, words in enumerate([*texts, *(p.encode().split() for p in phrases)]):
             last = 0
             for at, word in enumerate(words):
@@ -178,29 +193,39 @@ class LicenseAutomaton:
                     spans.append(Span(label, at - size + 1, at, 1.0, True))
         if length >= MIN_MATCH:
             matches.append((len(words) - length, length, state))
-        spans += [named(span, words) for span in self._chains(matches)]
+        spans += self._chains(matches, words)
         return sorted(spans, key=lambda s: (s.first, s.last, s.label))
 
-    def _chains(self, matches: list[tuple[int, int, int]]) -> list[Span]:
-        """Join matches that follow each other in a template as well as in the text."""
-        spans = []
+    def _chains(self, matches: list[tuple[int, int, int]], words: list[bytes]) -> list[Span]:
+        """Join matches that follow each other in a template as well as in the text.
+
+        Where spans of several templates overlap, the one that explains most words counts.
+        """
+        found: list[tuple[int, Span]] = []
         by_template = defaultdict(list)
         for first, length, state in matches:
             for k, end in self.ends[state].items():
                 by_template[k].append((first, end - length + 1, length))
         for k, parts in by_template.items():
             chain: list[int] = []  # first word, last word, place in the template, words covered
+            told: set[int] = set()
             for first, place, length in [*parts, (1 << 60, 0, 0)]:
+                here = {at for at in self.telling[k] if place <= at < place + length}
                 if chain:
                     overlap = max(0, chain[1] + 1 - first, chain[2] - place)
                     near = first - chain[1] - 1 <= MAX_GAP and -length < place - chain[2] <= MAX_GAP
-                    if near and overlap < length:
+                    if near and overlap < length and not any(w.decode("latin-1") in TELLING for w in words[chain[1] + 1 : first]):
                         chain = [chain[0], first + length - 1, place + length, chain[3] + length - overlap]
+                        told |= here
                         continue
                     covered = chain[3] / self.sizes[k]
-                    if covered >= MIN_COVER:
-                        spans.append(Span(self.labels[k], chain[0], chain[1], min(1.0, covered), False))
-                chain = [first, first + length - 1, place + length, length]
+                    if covered >= MIN_COVER and told == self.telling[k]:
+                        found.append((chain[3], Span(self.labels[k], chain[0], chain[1], min(1.0, covered), False)))
+                chain, told = [first, first + length - 1, place + length, length], here
+        spans: list[Span] = []
+        for _, span in sorted(found, key=lambda f: (-f[0], -f[1].covered, f[1])):
+            if all(span.last < other.first or other.last < span.first for other in spans):
+                spans.append(span)
         return spans
 
 

@@ -1,6 +1,7 @@
 """Operators that read one text at a time, against plain versions over small, made-up texts."""
 
 import os
+import random
 import zlib
 
 import pytest
@@ -166,3 +167,34 @@ def test_packing_survives_two_million_blanks(spark):
     found = packing.pack_documents(docs, f"{vocabulary}.tiktoken").orderBy("start").collect()
     expected = Tokenizer.from_file(f"{vocabulary}.json").encode(text, add_special_tokens=False).ids
     assert [i for r in found for i in r.ids] == [*expected, 0]
+
+
+@pytest.mark.parametrize("notice, label", [
+    ("Creative Commons Attribution 4.0 International License", "cc-by-4.0"),
+    ("Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc-4.0"),
+    ("Creative Commons Attribution-NoDerivatives 4.0 International License", "cc-by-nd-4.0"),
+    ("Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa-4.0"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0 International License", "cc-by-nc-sa-3.0"),
+    *((f"GNU General Public License, version {n}", f"gpl-{n}.0") for n in (1, 2, 3)),
+    ("GNU Affero General Public License, version 3", "agpl-3.0"),
+    ("GNU Lesser General Public License, version 2.1", "lgpl-2.1"),
+    ("GNU General Public License, version 9", None),  # unknown: only the phrase tells
+])
+def test_each_licence_gets_its_own_label(notice, label):
+    article = "a" if notice.startswith("Creative") else "the"
+    words = license_scan.WORDS.findall(f"This work is licensed under {article} {notice}.".lower().encode())
+    spans = license_scan.LicenseAutomaton(license_scan.PHRASES, license_scan.TEMPLATES).scan(words)
+    assert {s.label for s in spans if not s.phrase} == ({label} - {None})
+
+
+def test_phrase_places_are_those_of_a_plain_search():
+    values, parts = random.Random(4), ["gnu", "general", "public", "license", "apache", "cc", "by", "mit", "x"]
+    automaton = license_scan.LicenseAutomaton(license_scan.PHRASES, license_scan.TEMPLATES)
+    for _ in range(300):
+        text = values.choices(parts, k=40)
+        expected = sorted(
+            (at, label) for phrase, label in license_scan.PHRASES.items() for at in range(40)
+            if text[at : at + len(phrase.split())] == phrase.split()
+        )
+        found = automaton.scan([w.encode() for w in text])
+        assert sorted((s.first, s.label) for s in found if s.phrase) == expected
