@@ -67,8 +67,11 @@ def z_function(x: list[int]) -> list[int]:
     return found
 
 
-def tile_runs(words: list[int], centre: int, size: int) -> Iterator[tuple[int, int, int]]:
-    """Period, start and end of stretches that repeat around the centre, with periods of one octave."""
+def tile_runs(words: list[int], centre: int, size: int) -> Iterator[tuple[int, int, int, bool]]:
+    """Period, start and end of stretches that repeat around the centre, with periods of one octave.
+
+    The last value tells whether the period is the stretch's smallest.
+    """
     after = words[centre:]
     onward = z_function([*after, -1, *words[centre - 2 * size + 1 :]])
     back = z_function(words[centre - 1 :: -1])
@@ -77,8 +80,8 @@ def tile_runs(words: list[int], centre: int, size: int) -> Iterator[tuple[int, i
         while least + onward[least] < period:
             least += 1
         same = onward[len(after) + 2 * size - period]
-        if same >= 2 * period and (least == period or period % least):
-            yield period, centre - period - back[period], centre + same
+        if same >= 2 * period:
+            yield period, centre - period - back[period], centre + same, least == period or period % least > 0
 
 
 def _tiles(docs: DataFrame) -> DataFrame:
@@ -124,7 +127,7 @@ def row_runs(words: np.ndarray, centres: list[int], size: int) -> Iterator[tuple
     """Period, start and end of the runs that neighbouring tiles of one octave show.
 
     Two runs of different periods share fewer words than both periods together, so a centre deep within a
-    run has no other, and its tile is passed over.
+    run, of a smaller period too, has no other, and its tile is passed over.
     """
     known: list[tuple[int, int]] = []
     for centre in centres:
@@ -132,9 +135,10 @@ def row_runs(words: np.ndarray, centres: list[int], size: int) -> Iterator[tuple
             continue
         begin = max(0, centre - BEFORE * size)
         tile = words[begin : centre + AFTER * size].tolist()
-        for period, start, stop in tile_runs(tile, centre - begin, size):
+        for period, start, stop, smallest in tile_runs(tile, centre - begin, size):
             known.append(extended(words, period, begin + start, begin + stop))
-            yield period, *known[-1]
+            if smallest:
+                yield period, *known[-1]
 
 
 def _fragments(tiles: DataFrame) -> DataFrame:
