@@ -20,6 +20,8 @@ from cohortlens.session import new_output_dir
 # A handler gets one list per selected column and returns one list per output column.
 Handler = Callable[..., Sequence[Sequence]]
 
+PART_BYTES = 1 << 23  # of a batch that a handler gets at once
+
 
 def map_batches(df: DataFrame, columns: list[Column], schema: str, start: Callable[[], Handler]) -> DataFrame:
     """Apply a handler to batches of ``columns``; ``start`` makes the handler once per task.
@@ -33,11 +35,13 @@ def map_batches(df: DataFrame, columns: list[Column], schema: str, start: Callab
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handler = start()
         for batch in batches:
-            given = [c.cast(pa.binary()) if pa.types.is_string(c.type) else c for c in batch.columns]
-            made = handler(*(c.to_pylist() for c in given))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, type=field.type) for values, field in zip(made, out)], schema=out
-            )
+            rows = max(1, batch.num_rows * PART_BYTES // max(PART_BYTES, batch.nbytes))
+            for part in (batch.slice(k, rows) for k in range(0, batch.num_rows, rows)):
+                given = [c.cast(pa.binary()) if pa.types.is_string(c.type) else c for c in part.columns]
+                made = handler(*(c.to_pylist() for c in given))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, type=field.type) for values, field in zip(made, out)], schema=out
+                )
 
     return df.select(*(c.alias(f"c{i}") for i, c in enumerate(columns))).mapInArrow(run, schema)
 

@@ -39,7 +39,7 @@ FREQUENT = 500_000  # shingles whose counts order the sets
 LEAST_COUNT = 4
 BATCH_SHINGLES = 1 << 21
 PART_BYTES = 1 << 25  # of texts whose shingles are counted in one task
-BITMAP = 16  # 64-bit numbers in the bitmap of a set
+BITMAP = 8  # 64-bit numbers in the bitmap of a set
 SALTS = 16  # parts of the pairs that share a document
 FEW = 4  # pairs of a document whose texts are read first
 FULL_COST = 100  # so many pairs of listed sets cost as much to compare as a listed set in one more turn
