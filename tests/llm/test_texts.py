@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -130,11 +131,38 @@ def test_noise_within_long_prose_is_found(spark):
 
 def test_likeness_follows_the_shared_parts(spark):
     lines = [f"line {i} of a made up text" for i in range(200)]
-    rows = [(1, "\n".join(lines), "\n".join(lines[:150] + ["new"] * 50), "else"), (2, None, None, "")]
-    compared = fingerprints.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited string, other string"))
-    first, second = sorted(compared.collect(), key=lambda r: r.doc_id)
-    assert 0.5 < first.near_edited < 0.9 and first.near_other == 0
+    rows = [(1, "\n".join(lines), "\n".join(lines[:150] + ["new"] * 50), "else", 7)] * 2 + [(2, None, None, "", 8)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, edited string, other string, fingerprint int")
+    first, again, second = sorted(fingerprints.compare_versions(made).collect(), key=lambda r: r.doc_id)
+    assert first == again and 0.5 < first.near_edited < 0.9 and first.near_other < 0.05
+    assert [first.near_edited] == fingerprints.likeness([first.fingerprint], [first.edited_fingerprint])
     assert second.fingerprint == second.edited_fingerprint and second.near_edited == second.near_other == 1
+    assert fingerprints.compare_versions(made.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("place", [0, 1, 700, 1999, 2000])
+def test_one_new_word_changes_little(place):
+    words = [f"w{i * i % 1009}" for i in range(2000)]
+    versions = [" ".join(w).encode() for w in (words, words[:place] + ["new"] + words[place:])]
+    own, edited = fingerprints.fingerprints(fingerprints.digests(versions))
+    assert fingerprints.likeness([own], [edited])[0] > 0.9
+
+
+def test_likeness_is_near_the_shared_share_of_digests():
+    draw = np.random.default_rng(3)
+    pool = draw.integers(1, 2**63, 40_000).astype(np.uint64)
+    sets = [(pool[:n], pool[int(n * part) : int(n * part) + m]) for n in (0, 1, 9, 60, 3000) for m in (0, 5, 70, 3000) for part in (0, 0.1, 0.6)]
+    prints = [fingerprints.fingerprints(side) for side in zip(*sets)]
+    for (a, b), found in zip(sets, fingerprints.likeness(*prints)):
+        either = len(np.union1d(a, b))
+        assert found == pytest.approx(len(np.intersect1d(a, b)) / either if either else 1, abs=0.2)
+
+
+def test_digests_do_not_depend_on_the_batch():
+    texts = [b"", b"one two\nthree", b"\n", b" ", b"x" * 3_000_000, "ünï 日本語 ".encode() * 90_000, b"one two\nthree"]
+    together = fingerprints.digests(texts)
+    assert all((found == fingerprints.digests([text])[0]).all() for found, text in zip(together, texts))
+    assert len(together[0]) == 0 and (together[1] == together[-1]).all()
 
 
 def test_events_fold_into_final_messages(spark):
