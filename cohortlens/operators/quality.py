@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import sale_date
 from cohortlens.functions.text import normalize_name
 from cohortlens.operators.catalog import catalogue_keys
-from cohortlens.operators.joins import broadcast_if_small
 from cohortlens.operators.reference_sql import SALE_MONTHS_CTE
 
 VALIDATION_RULES = [
@@ -44,7 +43,7 @@ def line_violations(lines: DataFrame, accounts: DataFrame, products: DataFrame)
         .withColumn("sale_date", parsed)
         .withColumn("product_key", normalize_name("product"))
         .join(account_ids, F.col("customer_id") == F.col("known_customer"), "left")
-        .join(broadcast_if_small(catalogue), "product_key", "left")
+        .join(catalogue, "product_key", "left")
     )
     checks = {
         "missing_date": F.col("order_date").isNull(),

@@ -52,6 +52,13 @@ def build_table(df: DataFrame, path: str) -> DataFrame:
     return read_back(spark, path, like=df)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """The rows, written to a fresh folder of ``job`` and read again, so that later steps do not repeat theirs."""
+    path = new_output_dir(df.sparkSession, job)
+    write_table(df, path)
+    return read_back(df.sparkSession, path, like=df)
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
     """Read a written table, with the schema of the frame that produced it when given."""
     reader = spark.read
