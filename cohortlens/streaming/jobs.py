@@ -26,7 +26,7 @@ DEDUP_COLUMNS = ["row_id", "order_id", "order_date", "customer_id", "product", "
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> StreamSource:
-    return StreamSource.table_export(tables_dir, "order_lines")
+    return StreamSource.table_export(spark, tables_dir, "order_lines")
 
 
 # --- sale-date cleaning -------------------------------------------------------
@@ -302,5 +302,5 @@ def stream_account_upsert(spark: SparkSession, tables_dir: str, output_dir: str
     table = f"{out}/accounts"
     if not is_committed(spark, table):
         create_account_table(read_table(spark, tables_dir, "accounts"), table)
-    run_account_upsert(spark, StreamSource.table_export(tables_dir, "account_updates"), table, out)
+    run_account_upsert(spark, StreamSource.table_export(spark, tables_dir, "account_updates"), table, out)
     return current_accounts(spark, table)

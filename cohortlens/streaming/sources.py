@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortlens.sources.tables import SCHEMAS
+from cohortlens.sources.tables import SCHEMAS, table_path
+from cohortlens.streaming.tables import is_folder
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,11 @@ class StreamSource:
     max_files_per_trigger: int | None = None
 
     @classmethod
-    def table_export(cls, tables_dir: str, table: str) -> StreamSource:
-        """The single export file ``<tables_dir>/<table>.parquet`` read as a stream."""
+    def table_export(cls, spark: SparkSession, tables_dir: str, table: str) -> StreamSource:
+        """The export ``<tables_dir>/<table>.parquet``, one file or a folder of files, read as a stream."""
+        path = table_path(tables_dir, table)
+        if is_folder(spark, path):
+            return cls(path, table)
         return cls(tables_dir, table, f"{table}.parquet")
 
 

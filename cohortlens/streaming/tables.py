@@ -21,6 +21,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the file system that holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hpath) and files.getFileStatus(hpath).isDirectory()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True once a write to ``path`` has committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")

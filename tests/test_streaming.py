@@ -15,6 +15,7 @@ from cohortlens.streaming import jobs
 from cohortlens.streaming.sources import StreamSource, read_batches
 from cohortlens.streaming.tables import read_keyed
 from cohortlens.sources import read_table
+from cohortlens.sources.tables import SCHEMAS
 from tests.conftest import order_lines_rows
 from tests.oracle import assert_matches
 
@@ -196,3 +197,32 @@ def test_account_upsert_stream_equals_batch(spark, staged):
 
     merge_account_changes(spark, table, read_table(spark, tables, "account_updates"))
     assert_matches(current_accounts(spark, table), tables, acc.ACCOUNT_UPSERT_SQL)
+
+
+@pytest.fixture(scope="module")
+def in_folders(spark):
+    """Made-up sales, an account and a change of it, each table exported as a folder of files."""
+    root = tempfile.mkdtemp(prefix="cohortlens-folders-")
+    made = [
+        {"row_id": i, "customer_id": i % 3, "customer_name": f"c{i % 3}", "order_date": f"{1 + i % 4}/1/2020",
+         "sales": "2.00", "loaded_at": dt.datetime(2020, 6, 1 + i)}
+        for i in range(12)
+    ]
+    order_lines_rows(spark, made).repartition(4).write.parquet(f"{root}/order_lines.parquet")
+    day = dt.datetime(2020, 1, 1)
+    account = (1, "old", None, None, None, "EMEA", "active", day, day)
+    change = (1, 1, "update", dt.datetime(2020, 2, 1), "new", None, None, None, "EMEA")
+    for table, row in ("accounts", account), ("account_updates", change):
+        spark.createDataFrame([row], SCHEMAS[table]).write.parquet(f"{root}/{table}.parquet")
+    return root
+
+
+def test_account_changes_are_read_from_a_folder(spark, in_folders):
+    assert [r.customer_name for r in jobs.stream_account_upsert(spark, in_folders).collect()] == ["new"]
+
+
+@pytest.mark.parametrize("name, rows", [
+    ("stream_cohort_report", 4),
+])
+def test_streams_read_every_file_of_an_export(spark, in_folders, name, rows):
+    assert getattr(jobs, name)(spark, in_folders).count() == rows
