@@ -230,6 +230,7 @@ def test_account_changes_are_read_from_a_folder(spark, in_folders):
     ("stream_first_purchase", 3),
     ("stream_late_lines", 12),
     ("stream_monthly_activity", 4),
+    ("stream_sales_clean", 12),
 ])
 def test_streams_read_every_file_of_an_export(spark, in_folders, name, rows):
     assert getattr(jobs, name)(spark, in_folders).count() == rows
