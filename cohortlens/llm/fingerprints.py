@@ -106,7 +106,9 @@ class Sketches:
     def peel(self) -> tuple[np.ndarray, np.ndarray]:
         """Per set: the number of digests recovered, and whether these are all.
 
-        If just three cells are left, they hold two digests that share all their cells.
+        If just three cells are left, they hold two digests that share all their cells.  A cell of several
+        may look like one of a single digest, which would then be taken out and put back for ever; so a set
+        that yields more digests than it has cells is given up.
         """
         recovered = np.zeros(len(self.counts) // CELLS, np.int64)
         look = np.arange(len(self.counts))
@@ -115,6 +117,7 @@ class Sketches:
             signs = self.counts[look].astype(np.int64)
             keys = self.keys[look] * signs.astype(np.uint64)
             pure = self.checks[look] == (mix(~keys) * signs.astype(np.uint64)).astype(np.uint16)
+            pure &= recovered[look // CELLS] <= CELLS
             owners, keys, signs = look[pure] // CELLS, keys[pure], signs[pure]
             if not len(keys):
                 break

@@ -158,6 +158,14 @@ def test_likeness_is_near_the_shared_share_of_digests():
         assert found == pytest.approx(len(np.intersect1d(a, b)) / either if either else 1, abs=0.2)
 
 
+def test_comparing_fingerprints_ends():
+    # Among these made-up digests are two sets whose difference has a cell that looks like a single digest.
+    draw = np.random.default_rng(63)
+    sets = [np.unique(draw.integers(1, 2**63, 33).astype(np.uint64)) for _ in range(4000)]
+    left, right = fingerprints.fingerprints([sets[265], sets[2265]])
+    assert fingerprints.likeness([left], [right])[0] < 0.2
+
+
 def test_digests_do_not_depend_on_the_batch():
     texts = [b"", b"one two\nthree", b"\n", b" ", b"x" * 3_000_000, "ünï 日本語 ".encode() * 90_000, b"one two\nthree"]
     together = fingerprints.digests(texts)
