@@ -38,7 +38,7 @@ PERCENT = 75
 FREQUENT = 500_000  # shingles whose counts order the sets
 LEAST_COUNT = 4
 BATCH_SHINGLES = 1 << 21
-PART_BYTES = 1 << 25  # of texts whose shingles are counted in one task
+PART_BYTES = 1 << 23  # of texts whose shingles are counted in one task
 BITMAP = 8  # 64-bit numbers in the bitmap of a set
 SALTS = 16  # parts of the pairs that share a document
 FEW = 4  # pairs of a document whose texts are read first
@@ -81,29 +81,20 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield packed()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = None, []
-
-        def counted() -> pa.RecordBatch:
-            found, n = (np.concatenate([np.frombuffer(x, kind) for x in xs]) for xs, kind in zip(zip(*held), (np.uint64, np.uint32)))
+        packs = [[c.to_pylist() for c in batch.columns[1:]] for batch in batches]
+        if packs:
+            read = lambda column, kind: np.concatenate([np.frombuffer(x, kind) for pack in packs for x in pack[column]])
+            found, n = read(0, np.uint64), read(1, np.uint32)
+            del packs
             order = np.argsort(found, kind="stable")
             found, first = np.unique(found[order], return_index=True)
             n = np.add.reduceat(n[order].astype(np.int64), first) if len(found) else n.astype(np.int64)
             often = n >= LEAST_COUNT
             columns = [pa.array(found[often].view(np.int64)), pa.array(n[often])]
-            return pa.RecordBatch.from_arrays(columns, names=["shingle", "n"])
-
-        for batch in batches:
-            for number, *packs in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and number != part:
-                    yield counted()
-                    held = []
-                part = number
-                held.append(packs)
-        if held:
-            yield counted()
+            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "n"])
 
     packs = docs.select("text").mapInArrow(pack, "part long, found binary, n binary")
-    counts = stored(packs.repartition("part").sortWithinPartitions("part").mapInArrow(count, "shingle long, n long"))
+    counts = stored(packs.repartitionById(parts, F.col("part").cast("int")).mapInArrow(count, "shingle long, n long"))
     by_count = Window.partitionBy().orderBy(F.desc("n"))  # one row per count that occurs
     held = counts.groupBy("n").agg(F.count("*").alias("shingles")).withColumn("held", F.sum("shingles").over(by_count))
     least = held.where(F.col("held") <= FREQUENT).agg(F.min("n")).first()[0] or math.inf

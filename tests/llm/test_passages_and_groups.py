@@ -3,7 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortlens.llm import jaccard_join
+from cohortlens.llm.batches import stored
 from cohortlens.llm.jaccard_join import connect, similar_groups
 from cohortlens.llm.repeated_passages import remove_repeats
 
@@ -92,3 +95,19 @@ def test_repeated_rows_and_null_ids(spark):
     cleaned = remove_repeats(docs).collect()
     assert sorted((r.doc_id, r.kept) for r in cleaned if r.kept) == [(5, one), (5, three), (7, two)]
     assert len(cleaned) == 8 and sum(r.n_removed for r in cleaned) == 120
+
+
+def test_shingles_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    tasks = []
+
+    def watched(df, **options):
+        tasks.append(df.select(F.spark_partition_id()).distinct().count())
+        return stored(df, **options)
+
+    monkeypatch.setattr(jaccard_join, "stored", watched)
+    monkeypatch.setattr(jaccard_join, "PART_BYTES", 2000)
+    text = " ".join(f"w{i}" for i in range(1000))
+    docs = spark.createDataFrame([(text,)] * 5 + [(None,)], "text string")
+    found, n = jaccard_join._frequent(docs)
+    assert tasks == [1 + 5 * len(text) // 2000]
+    assert (found == jaccard_join.shingles(text.encode())).all() and set(n) == {5}
