@@ -1,19 +1,17 @@
 """Fingerprint document versions with invertible Bloom lookup sketches.
 
-A text is a set of paragraph digests.  Its sketch adds every digest into three of a fixed number
-of cells.  Subtracting two sketches cancels the digests that both versions share, and peeling
-(taking digests out of cells that hold just one) recovers the others from each side.  If too many
-differ for the cells, peeling gets stuck.  A fingerprint therefore holds a series of sketches, each of a
-random half of the digests of the one before: every retry has room for twice the differences, and its
-count is scaled up.  The few digests that are left at the end of the series stand in it as they are, so
-short texts are compared exactly.
+A text is a set of paragraph digests.  Its sketch adds every digest into three of its cells.
+Subtracting two sketches cancels the digests that both versions share, and peeling (taking digests out
+of cells that hold just one) recovers the others from each side.  If too many differ for that, each
+sketch is peeled alone: it has room for all its digests, which is tried when it is made.  So every digest
+counts in a comparison, whatever the length of the texts.  A few digests need no sketch and stand in the
+fingerprint as they are.
 """
 
 from __future__ import annotations
 
 from base64 import b64decode, b64encode
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,9 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import map_batches, mix
 
-CELLS = 48  # of a sketch; a multiple of 3
 FEW = 32  # digests that need no sketch
-LEVELS = 40  # sketches in a series, at most
 CELL = np.dtype([("count", "i1"), ("key", "<u8"), ("check", "<u2")])
 
 # A paragraph is a line.  It is parted after words whose hash is a multiple of this number, so an edit
@@ -70,137 +66,151 @@ def _sums(items: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class Sketches:
-    """Sketches of several sets, side by side.  Sums wrap around, which subtraction undoes."""
+    """Sketches of several sets, side by side, each in three rows of cells.
 
-    def __init__(self, sets: int):
-        self.counts, self.keys, self.checks = (np.zeros(sets * CELLS, CELL[name]) for name in CELL.names)
+    Sums wrap around, which subtraction undoes.
+    """
 
-    def places(self, owners: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The three cells of each key, one in each third of its owner's cells."""
-        third = CELLS // 3
-        return np.stack([owners * CELLS + k * third + (mix(keys + np.uint64(k + 1)) % np.uint64(third)).astype(np.int64) for k in range(3)])
+    def __init__(self, widths: np.ndarray):
+        self.widths, self.starts = widths, np.cumsum(widths) - widths
+        self.owners = np.repeat(np.arange(len(widths)), widths)
+        self.counts, self.keys, self.checks = (np.zeros((3, len(self.owners)), CELL[name]) for name in CELL.names)
 
-    def add(self, owners: np.ndarray, keys: np.ndarray, signs: np.ndarray | int) -> None:
-        """Add keys with sign 1, take them out with sign -1."""
-        signs = np.broadcast_to(np.asarray(signs, np.int64), keys.shape)
-        signed, checked = keys * signs.astype(np.uint64), mix(~keys) * signs.astype(np.uint64)
-        for at in self.places(owners, keys):
-            np.add.at(self.counts, at, signs.astype(np.int8))
-            np.add.at(self.keys, at, signed)
-            np.add.at(self.checks, at, checked.astype(np.uint16))
-
-    def combine(self, owners: list[int], cells: list[np.ndarray], sign: int) -> None:
-        """Add the cells of another sketch to each owner's, or subtract them."""
-        if owners:
-            together = np.stack(cells)
-            for mine, name in zip((self.counts, self.keys, self.checks), CELL.names):
-                change = together[name] if sign > 0 else np.negative(together[name])
-                mine.reshape(-1, CELLS)[owners] += change
-
-    def cells(self) -> np.ndarray:
-        """One row of cells per set."""
-        made = np.empty(len(self.counts), CELL)
+    @classmethod
+    def read(cls, cells: Sequence[np.ndarray]) -> Sketches:
+        made, together = cls(np.array([c.shape[1] for c in cells])), np.concatenate(cells, axis=1)
+        made.counts, made.keys, made.checks = (together[name].copy() for name in CELL.names)
+        return made
+
+    def cells(self) -> list[np.ndarray]:
+        """The cells of each set."""
+        made = np.empty(self.counts.shape, CELL)
         made["count"], made["key"], made["check"] = self.counts, self.keys, self.checks
-        return made.reshape(-1, CELLS)
+        return np.split(made, self.starts[1:], axis=1)
 
-    def peel(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per set: the number of digests recovered, and whether these are all.
+    def place(self, row: int, owners: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The cell of each key in a row."""
+        return self.starts[owners] + (mix(keys + np.uint64(row + 1)) % self.widths[owners].astype(np.uint64)).astype(np.int64)
 
-        If just three cells are left, they hold two digests that share all their cells.  A cell of several
-        may look like one of a single digest, which would then be taken out and put back for ever; so a set
-        that yields more digests than it has cells is given up.
+    def add(self, owners: np.ndarray, keys: np.ndarray, signs: np.ndarray) -> None:
+        """Add keys with sign 1, take them out with sign -1."""
+        signed, checked = keys * signs.astype(np.uint64), (mix(~keys) * signs.astype(np.uint64)).astype(np.uint16)
+        for row in range(3):
+            at = self.place(row, owners, keys)
+            np.add.at(self.counts[row], at, signs.astype(np.int8))
+            np.add.at(self.keys[row], at, signed)
+            np.add.at(self.checks[row], at, checked)
+
+    def subtract(self, other: Sketches) -> None:
+        """Take out the keys of other sketches, of the same widths."""
+        self.counts -= other.counts
+        self.keys -= other.keys
+        self.checks -= other.checks
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Owner, digest and sign of what is recovered, and per set whether this is all.
+
+        In one row a digest has one cell only, so the rows take turns.  A cell of several digests may look
+        like one of a single digest, which would then be taken out and put back for ever; so a set that
+        yields more digests than it has cells is given up.
         """
-        recovered = np.zeros(len(self.counts) // CELLS, np.int64)
-        look = np.arange(len(self.counts))
-        while len(look):
-            look = look[np.abs(self.counts[look]) == 1]
-            signs = self.counts[look].astype(np.int64)
-            keys = self.keys[look] * signs.astype(np.uint64)
-            pure = self.checks[look] == (mix(~keys) * signs.astype(np.uint64)).astype(np.uint16)
-            pure &= recovered[look // CELLS] <= CELLS
-            owners, keys, signs = look[pure] // CELLS, keys[pure], signs[pure]
-            if not len(keys):
-                break
-            order = np.lexsort((keys, owners))  # a digest may be alone in several of its cells
-            owners, keys, signs = owners[order], keys[order], signs[order]
-            first = np.ones(len(keys), bool)
-            first[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
-            owners, keys, signs = owners[first], keys[first], signs[first]
-            self.add(owners, keys, -signs)
-            recovered += np.bincount(owners, minlength=len(recovered))
-            look = np.unique(self.places(owners, keys))
-        left = ((self.counts != 0) | (self.keys != 0) | (self.checks != 0)).reshape(-1, CELLS).sum(axis=1)
-        return recovered + 2 * (left == 3), (left == 0) | (left == 3)
-
-
-def sampled(keys: np.ndarray, level: int) -> np.ndarray:
-    """Whether each digest belongs to the sample of a level: all at 0, then half as many each time."""
-    return keys & np.uint64((1 << level) - 1) == 0
+        taken = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+        times = np.zeros(len(self.widths), np.int64)
+        row, idle = 0, 0
+        while idle < 3:
+            look = np.flatnonzero(np.abs(self.counts[row]) == 1)
+            owners, signs = self.owners[look], self.counts[row][look].astype(np.int64)
+            keys = self.keys[row][look] * signs.astype(np.uint64)
+            single = self.checks[row][look] == (mix(~keys) * signs.astype(np.uint64)).astype(np.uint16)
+            single &= times[owners] <= 3 * self.widths[owners]
+            owners, keys, signs, look = owners[single], keys[single], signs[single], look[single]
+            own = self.place(row, owners, keys) == look
+            owners, keys, signs = owners[own], keys[own], signs[own]
+            if len(keys):
+                self.add(owners, keys, -signs)
+                times += np.bincount(owners, minlength=len(times))
+                taken.append((owners, keys, signs))
+            row, idle = (row + 1) % 3, 0 if len(keys) else idle + 1
+        left = ((self.counts != 0) | (self.keys != 0) | (self.checks != 0)).any(axis=0)
+        return *map(np.concatenate, zip(*taken)), np.bincount(self.owners[left], minlength=len(times)) == 0
+
+
+def width(size: int) -> int:
+    """Cells in a row of a sketch that most sets of a size can be peeled from; sets of like size share it."""
+    least = size // 2 + 4
+    power = 1 << (least - 1).bit_length()
+    return power * 3 // 4 if power * 3 // 4 >= least else power
 
 
 def fingerprints(sets: Sequence[np.ndarray]) -> list[str]:
-    """The number of digests, the sketches and the last digests of each set, as text."""
-    series: list[list[bytes]] = [[] for _ in sets]
-    rest = list(sets)
-    for level in range(LEVELS):
-        large = [i for i, keys in enumerate(rest) if len(keys) > FEW]
-        if not large:
-            break
-        sketches = Sketches(len(large))
-        sketches.add(np.repeat(np.arange(len(large)), [len(rest[i]) for i in large]), np.concatenate([rest[i] for i in large]), 1)
-        for i, cells in zip(large, sketches.cells()):
-            series[i].append(cells.tobytes())
-            rest[i] = rest[i][sampled(rest[i], level + 1)]
-    encode = lambda raw: b64encode(raw).decode()
-    return [f"{len(keys)}:{encode(b''.join(s))}:{encode(r.astype('<u8').tobytes())}" for keys, s, r in zip(sets, series, rest)]
-
-
-class Fingerprint(NamedTuple):
-    """What a fingerprint's text holds."""
-
-    size: int
-    sketches: np.ndarray
-    rest: np.ndarray
-
-    @classmethod
-    def read(cls, text: str) -> Fingerprint:
-        size, sketches, rest = text.split(":")
-        return cls(int(size), np.frombuffer(b64decode(sketches), CELL).reshape(-1, CELLS), np.frombuffer(b64decode(rest), "<u8"))
+    """The number of digests of each set, and its sketch or few digests, as text."""
+    made = [keys.astype("<u8").tobytes() if len(keys) <= FEW else b"" for keys in sets]
+    sizes = np.array([len(keys) for keys in sets], np.int64)
+    large = np.flatnonzero(sizes > FEW)
+    widths = np.array([width(int(size)) for size in sizes[large]], np.int64)
+    while len(large):
+        sketches = Sketches(widths)
+        keys = np.concatenate([sets[i] for i in large])
+        sketches.add(np.repeat(np.arange(len(large)), sizes[large]), keys, np.ones(len(keys), np.int64))
+        cells = sketches.cells()
+        owners, _, _, whole = sketches.peel()
+        whole &= np.bincount(owners, minlength=len(large)) == sizes[large]
+        for place in np.flatnonzero(whole):
+            made[large[place]] = cells[place].tobytes()
+        large, widths = large[~whole], 2 * widths[~whole]
+    return [f"{size}:{b64encode(raw).decode()}" for size, raw in zip(sizes, made)]
+
+
+def _read(text: str) -> tuple[int, np.ndarray]:
+    """A fingerprint's number of digests, and its cells or few digests."""
+    size, raw = text.split(":")
+    few = int(size) <= FEW
+    return int(size), np.frombuffer(b64decode(raw), "<u8") if few else np.frombuffer(b64decode(raw), CELL).reshape(3, -1)
 
 
 def likeness(left: Sequence[str], right: Sequence[str]) -> list[float]:
     """Shared share of all digests of each pair of fingerprints, 0 to 1; two empty texts are alike."""
-    pairs = [(Fingerprint.read(a), Fingerprint.read(b)) for a, b in zip(left, right)]
-    apart = np.zeros(len(pairs), np.int64)
-    open_pairs = np.array([i for i, (a, b) in enumerate(zip(left, right)) if a != b], np.int64)
-    for level in range(LEVELS + 1):
-        if not len(open_pairs):
-            break
-        sketches = Sketches(len(open_pairs))
-        for side, sign in enumerate((1, -1)):
-            prints = [pairs[i][side] for i in open_pairs]
-            have = [place for place, f in enumerate(prints) if level < len(f.sketches)]
-            sketches.combine(have, [prints[place].sketches[level] for place in have], sign)
-            rest = [f.rest[: 0 if level < len(f.sketches) else None] for f in prints]
-            owners, keys = np.repeat(np.arange(len(rest)), list(map(len, rest))), np.concatenate(rest)
-            chosen = sampled(keys, level)
-            sketches.add(owners[chosen], keys[chosen], sign)
-        recovered, whole = sketches.peel()
-        apart[open_pairs[whole]] = recovered[whole] << level
-        open_pairs = open_pairs[~whole]
-    sizes = np.array([(a.size, b.size) for a, b in pairs], np.int64).reshape(-1, 2)
-    total = sizes.sum(axis=1)
-    apart = np.clip(apart, np.abs(sizes[:, 0] - sizes[:, 1]), total)
+    sides = [[_read(text) for text in side] for side in (left, right)]
+    sizes = np.array([[size for size, _ in side] for side in sides], np.int64)
+    unequal = np.array([a != b for a, b in zip(left, right)], bool)
+    found = []  # pair, digest and sign of digests; those of both sides cancel out
+    like = [i for i in np.flatnonzero(unequal & (sizes > FEW).all(axis=0)) if sides[0][i][1].shape == sides[1][i][1].shape]
+    if like:
+        ours, theirs = (Sketches.read([side[i][1] for i in like]) for side in sides)
+        ours.subtract(theirs)
+        owners, keys, signs, whole = ours.peel()
+        solved, like = whole[owners], np.array(like)
+        found.append((like[owners[solved]], keys[solved], signs[solved]))
+        unequal[like[whole]] = False
+    for side, size, sign in zip(sides, sizes, (1, -1)):
+        few, large = np.flatnonzero(unequal & (size <= FEW)), np.flatnonzero(unequal & (size > FEW))
+        if len(few):
+            found.append((np.repeat(few, size[few]), np.concatenate([side[i][1] for i in few]), np.full(size[few].sum(), sign)))
+        if len(large):
+            owners, keys, signs, _ = Sketches.read([side[i][1] for i in large]).peel()
+            found.append((large[owners], keys, sign * signs))
+    apart, total = _apart(found, len(left)), sizes.sum(axis=0)
     return np.where(total > 0, (total - apart) / np.maximum(1, total + apart), 1.0).tolist()
 
 
+def _apart(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], pairs: int) -> np.ndarray:
+    """How many digests of each pair do not cancel out."""
+    if not sum(len(keys) for _, keys, _ in found):
+        return np.zeros(pairs, np.int64)
+    owners, keys, signs = map(np.concatenate, zip(*found))
+    order = np.lexsort((keys, owners))
+    owners, keys = owners[order], keys[order]
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])))
+    return np.bincount(owners[first[np.add.reduceat(signs[order], first) != 0]], minlength=pairs)
+
+
 def compare_versions(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edited_col: str = "edited", other_col: str = "other"
 ) -> DataFrame:
     """One row per document: its characters, the digest of its edited version, fingerprints of both, likenesses.
 
     ``near_edited`` compares the text's fingerprint with that of its edited version, ``near_other`` with
-    that of another text.  Texts of any length are read whole; fingerprints grow with the logarithm.
+    that of another text.  Texts of any length are read whole, and fingerprints grow with them.
     Null texts count as empty; equal texts have equal fingerprints; repeated rows are compared one
     by one; an empty table gives an empty result.
     """

@@ -158,6 +158,16 @@ def test_likeness_is_near_the_shared_share_of_digests():
         assert found == pytest.approx(len(np.intersect1d(a, b)) / either if either else 1, abs=0.2)
 
 
+def test_likeness_counts_every_digest():
+    draw = np.random.default_rng(4)
+    pool = draw.integers(1, 2**63, 9000).astype(np.uint64)
+    sets = [(np.sort(pool[:n]), np.sort(pool[n - shared : n - shared + m])) for n, m, shared in [
+        (100, 100, 10), (33, 40, 0), (3000, 3000, 1), (3000, 20, 20), (5000, 4900, 2500), (70, 0, 0), (45, 45, 44),
+    ]]
+    found = fingerprints.likeness(*(fingerprints.fingerprints(side) for side in zip(*sets)))
+    assert found == pytest.approx([len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for a, b in sets], abs=1e-12)
+
+
 def test_comparing_fingerprints_ends():
     # Among these made-up digests are two sets whose difference has a cell that looks like a single digest.
     draw = np.random.default_rng(63)
