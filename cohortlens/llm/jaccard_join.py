@@ -37,7 +37,8 @@ SHINGLE = 5
 PERCENT = 75
 FREQUENT = 500_000  # shingles whose counts order the sets
 LEAST_COUNT = 4
-BATCH_SHINGLES = 1 << 21
+BATCH_SHINGLES = 1 << 19  # that a task sorts at once before they travel
+BATCH_TEXTS = 1 << 10
 PART_BYTES = 1 << 23  # of texts whose shingles are counted in one task
 BITMAP = 8  # 64-bit numbers in the bitmap of a set
 SALTS = 16  # parts of the pairs that share a document
@@ -51,6 +52,29 @@ def shingles(text: bytes | None, words: int = SHINGLE) -> np.ndarray:
     return np.unique(run_hashes(hashes, min(words, len(hashes)))) if len(hashes) else np.empty(0, np.uint64)
 
 
+def packed_shingles(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Shingles of the texts and their counts, packed by ranges of hashes, for some ``BATCH_SHINGLES`` at a time."""
+    held, size = [], 0
+
+    def packed() -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        cuts = np.searchsorted(found, np.array([-(-(k << 32) // parts) << 32 for k in range(1, parts)], np.uint64))
+        split = lambda x: pa.array([part.tobytes() for part in np.split(x, cuts)], pa.binary())
+        columns = [pa.array(range(parts), pa.int64()), split(found), split(n.astype(np.uint32))]
+        return pa.RecordBatch.from_arrays(columns, names=["part", "found", "n"])
+
+    for batch in batches:
+        for k in range(0, batch.num_rows, BATCH_TEXTS):
+            for text in batch.column(0).slice(k, BATCH_TEXTS).cast(pa.binary()).to_pylist():
+                held.append(shingles(text))
+                size += len(held[-1])
+                if size >= BATCH_SHINGLES:
+                    yield packed()
+                    held, size = [], 0
+    if size:
+        yield packed()
+
+
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the most frequent shingles, ``FREQUENT`` at most, and counts; they only order sets.
 
@@ -60,26 +84,6 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     bytes_in = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + bytes_in // PART_BYTES
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def packed() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            cuts = np.searchsorted(found >> np.uint64(32), [-(-(k << 32) // parts) for k in range(1, parts)])
-            split = lambda x: pa.array([part.tobytes() for part in np.split(x, cuts)], pa.binary())
-            columns = [pa.array(range(parts), pa.int64()), split(found), split(n.astype(np.uint32))]
-            return pa.RecordBatch.from_arrays(columns, names=["part", "found", "n"])
-
-        for batch in batches:
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
-                held.append(shingles(text))
-                size += len(held[-1])
-                if size >= BATCH_SHINGLES:
-                    yield packed()
-                    held, size = [], 0
-        if size:
-            yield packed()
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packs = [[c.to_pylist() for c in batch.columns[1:]] for batch in batches]
         if packs:
@@ -93,7 +97,7 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             columns = [pa.array(found[often].view(np.int64)), pa.array(n[often])]
             yield pa.RecordBatch.from_arrays(columns, names=["shingle", "n"])
 
-    packs = docs.select("text").mapInArrow(pack, "part long, found binary, n binary")
+    packs = docs.select("text").mapInArrow(lambda batches: packed_shingles(batches, parts), "part long, found binary, n binary")
     counts = stored(packs.repartitionById(parts, F.col("part").cast("int")).mapInArrow(count, "shingle long, n long"))
     by_count = Window.partitionBy().orderBy(F.desc("n"))  # one row per count that occurs
     held = counts.groupBy("n").agg(F.count("*").alias("shingles")).withColumn("held", F.sum("shingles").over(by_count))

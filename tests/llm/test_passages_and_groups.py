@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +113,14 @@ def test_shingles_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     found, n = jaccard_join._frequent(docs)
     assert tasks == [1 + 5 * len(text) // 2000]
     assert (found == jaccard_join.shingles(text.encode())).all() and set(n) == {5}
+
+
+def test_shingles_travel_in_packs_of_limited_size():
+    texts = [" ".join(f"w{i}_{k}" for k in range(1004)) for i in range(1200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    packs = list(jaccard_join.packed_shingles(iter([batch]), 3))
+    sizes = [sum(len(x) // 8 for x in pack["found"].to_pylist()) for pack in packs]
+    assert sum(sizes) == 1_200_000 and max(sizes) <= (1 << 19) + 1000
+    for pack in packs:
+        for part, found in zip(pack["part"].to_pylist(), pack["found"].to_pylist()):
+            assert all((x >> 32) * 3 >> 32 == part for x in np.frombuffer(found, np.uint64)[::5000].tolist())
