@@ -9,7 +9,8 @@ similar sets share a list.  Set relations then spare most comparisons:
 * a set's bitmap tells for each part of the hashes whether it holds an odd number of them; bits that
   differ between two sets stand for shingles that only one has, which rules out most other pairs;
 * in each list, sets are first compared with one representative, and a set that links to it takes
-  over its group: members of one group need no comparison with each other.
+  over its group: members of one group need no comparison with each other.  Where many sets stay apart,
+  each then meets several others of its list, drawn anew in each turn.
 
 Comparisons with representatives are repeated with others until they have cost as much as comparing
 all open pairs, or link nothing more; then all these pairs are compared, so no link is lost.  Lists are
@@ -43,6 +44,7 @@ PART_BYTES = 1 << 23  # of texts whose shingles are counted in one task
 BITMAP = 8  # 64-bit numbers in the bitmap of a set
 SALTS = 16  # parts of the pairs that share a document
 FEW = 4  # pairs of a document whose texts are read first
+SEVERAL = 16  # sets of a list, about, that the others meet in each turn after the first
 FULL_COST = 100  # so many pairs of listed sets cost as much to compare as a listed set in one more turn
 
 
@@ -267,9 +269,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     while not finish:
         open_lists = lists.join(groups, "row_id")
         head = F.struct("row_id", "n", "at", "grp", "bits")
+        chance = F.xxhash64("row_id", "list", F.lit(turn))
+        # Sets that have joined a group come first, so that the head tends to lie in the largest one.
+        rank = F.when(F.col("early"), F.struct(F.col("grp") == F.col("row_id"), chance))
         several = open_lists.groupBy("list").agg(
             F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("*").alias("sets"),
-            F.min_by(head, F.when(F.col("early"), F.xxhash64("row_id", "list", F.lit(turn)))).alias("head"),
+            F.min_by(head, rank).alias("head"),
         ).where("low <> high")
         open_lists = listed = stored(open_lists.join(several, "list").drop("low", "high"), replaces=listed)
         each, full = open_lists.agg(
@@ -278,20 +283,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         spent += FULL_COST * each
         finish = turn > 0 and (not merged or full <= spent)
         apart = open_lists.where("grp <> head.grp")
+        b_side = [F.col(c).alias(f"b_{c}") for c in ("row_id", "n", "at", "grp", "bits")]
         if finish:
             # Of two sets in different groups, one at least is not in that of the representative.
             # Similar sets lie in the same band of sizes or in neighbouring ones.
             band = F.floor(F.log("n") / (1.001 * math.log(100 / PERCENT)))
-            other = open_lists.select("list", band.alias("band"), *(F.col(c).alias(f"b_{c}") for c in ("row_id", "n", "at", "grp", "bits")))
-            pairs = (
+            other = open_lists.select("list", band.alias("band"), *b_side)
+            met = (
                 apart.withColumn("band", F.explode(F.array(band - 1, band, band + 1))).join(other, ["list", "band"])
-                .where("grp <> b_grp and (b_grp = head.grp or row_id < b_row_id)").where(_may_link("", "b_"))
-                .select(F.least("row_id", "b_row_id").alias("a"), F.greatest("row_id", "b_row_id").alias("b"))
+                .where("grp <> b_grp and (b_grp = head.grp or row_id < b_row_id)")
             )
+        elif turn:
+            other = open_lists.where(F.pmod(chance, "sets") < SEVERAL).select("list", *b_side)
+            met = open_lists.join(other, "list").where("grp <> b_grp")
         else:
-            pairs = apart.where(_may_link("", "head.")).select(
-                F.least("row_id", "head.row_id").alias("a"), F.greatest("row_id", "head.row_id").alias("b")
-            )
+            met = apart.select("*", *(F.col(f"head.{c}").alias(f"b_{c}") for c in ("row_id", "n", "at", "grp", "bits")))
+        pairs = met.where(_may_link("", "b_")).select(
+            F.least("row_id", "b_row_id").alias("a"), F.greatest("row_id", "b_row_id").alias("b")
+        )
         near = stored(_alike(stored(pairs.distinct()), sketches))
         merged = False
         for few in (True, False) if finish else (True,):
