@@ -1,5 +1,6 @@
 """Repeated passages and similar groups against plain versions over small, made-up texts."""
 
+import itertools
 import random
 
 import numpy as np
@@ -115,6 +116,33 @@ def test_shingles_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert (found == jaccard_join.shingles(text.encode())).all() and set(n) == {5}
 
 
+def test_sets_that_stay_apart_meet_several_others(spark, monkeypatch):
+    # Texts made up for the test: copies of one text with words exchanged, many about as similar as the limit.
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(300):
+        words = list(base)
+        for at in draw.sample(range(150), draw.choice([1, 2, 3, 4, 5, 6])):
+            words[at] = f"x{i}_{at}"
+        texts.append(" ".join(words))
+    met, alike = [], jaccard_join._alike
+    monkeypatch.setattr(jaccard_join, "FULL_COST", 10)  # as if there were ten times as many
+    monkeypatch.setattr(jaccard_join, "_alike", lambda pairs, sketches: met.append(pairs.count()) or alike(pairs, sketches))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()}
+
+    sets = [set(jaccard_join.shingles(text.encode()).tolist()) for text in texts]
+    root = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        shared = len(sets[a] & sets[b])
+        if root[a] != root[b] and 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    assert found == dict(enumerate(root))
+    assert met[1] > 3 * len(texts)  # pairs of the second turn
+
+
 def test_shingles_travel_in_packs_of_limited_size():
     texts = [" ".join(f"w{i}_{k}" for k in range(1004)) for i in range(1200)]
     batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
