@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import map_batches, mix, numbered, run_hashes, stored, word_hashes
+from cohortlens.llm.batches import map_arrow, map_batches, mix, numbered, run_hashes, stored, word_hashes
 
 SHINGLE = 5
 PERCENT = 75
@@ -99,8 +99,8 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             columns = [pa.array(found[often].view(np.int64)), pa.array(n[often])]
             yield pa.RecordBatch.from_arrays(columns, names=["shingle", "n"])
 
-    packs = docs.select("text").mapInArrow(lambda batches: packed_shingles(batches, parts), "part long, found binary, n binary")
-    counts = stored(packs.repartitionById(parts, F.col("part").cast("int")).mapInArrow(count, "shingle long, n long"))
+    packs = map_arrow(docs.select("text"), lambda batches: packed_shingles(batches, parts), "part long, found binary, n binary")
+    counts = stored(map_arrow(packs.repartitionById(parts, F.col("part").cast("int")), count, "shingle long, n long"))
     by_count = Window.partitionBy().orderBy(F.desc("n"))  # one row per count that occurs
     held = counts.groupBy("n").agg(F.count("*").alias("shingles")).withColumn("held", F.sum("shingles").over(by_count))
     least = held.where(F.col("held") <= FREQUENT).agg(F.min("n")).first()[0] or math.inf

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import map_batches, numbered, run_hashes, stored, word_hashes
+from cohortlens.llm.batches import map_arrow, map_batches, numbered, run_hashes, stored, word_hashes
 
 LENGTH = 20  # words of a passage
 SEED = 5  # words of an anchor
@@ -50,7 +50,7 @@ def _seeds(docs: DataFrame, length: int, seed: int) -> DataFrame:
                 names=["seed", "row_id", "at"],
             )
 
-    return docs.mapInArrow(run, "seed long, row_id long, at int")
+    return map_arrow(docs, run, "seed long, row_id long, at int")
 
 
 def _windows(words: np.ndarray, marks: list[int] | None, length: int, seed: int) -> np.ndarray:
@@ -82,7 +82,7 @@ def _extend(marked: DataFrame, length: int, seed: int) -> DataFrame:
                 names=["passage", "row_id", "start"],
             )
 
-    return marked.mapInArrow(run, "passage long, row_id long, start int")
+    return map_arrow(marked, run, "passage long, row_id long, start int")
 
 
 def _repeated(seeds: DataFrame) -> DataFrame:

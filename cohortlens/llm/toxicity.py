@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import map_batches
+from cohortlens.llm.batches import map_arrow, map_batches
 
 # Letters that a digit or symbol may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -57,7 +57,8 @@ def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["letters", "n"])
 
     counts = np.full(LETTERS**3, 0.1)
-    for row in docs.select(text_col).mapInArrow(run, "letters long, n long").groupBy("letters").agg(F.sum("n").alias("n")).collect():
+    found = map_arrow(docs.select(text_col), run, "letters long, n long")
+    for row in found.groupBy("letters").agg(F.sum("n").alias("n")).collect():
         counts[row.letters] += row.n  # at most LETTERS ** 3 rows
     counts = counts.reshape(LETTERS, LETTERS, LETTERS)
     return np.log(counts / counts.sum(axis=2, keepdims=True))
@@ -140,11 +141,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, model: np.ndarray, rows: i
 
     share, n, z2 = F.col("toxic") / F.col("n"), F.col("n"), CERTAINTY**2
     sure = (share + z2 / (2 * n) - CERTAINTY * F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))) / (1 + z2 / n)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     found = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("text", "toxic")
-        .mapInArrow(run, "word string, clean long, toxic long")
+        map_arrow(labelled, run, "word string, clean long, toxic long")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("clean") + F.col("toxic")).alias("n"))
         .select("word", share.alias("share"), sure.alias("sure"))

@@ -5,11 +5,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm import chat_format, fingerprints, license_scan, packing, quality_bands, token_counts
+from cohortlens.llm.batches import PART_BYTES, map_arrow
 
 TEXTS = [
     None,
@@ -244,3 +247,14 @@ def test_phrase_places_are_those_of_a_plain_search():
         )
         found = automaton.scan([w.encode() for w in text])
         assert sorted((s.first, s.label) for s in found if s.phrase) == expected
+
+
+def test_python_gets_batches_of_limited_bytes(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), F.lit(2000)).alias("text"))
+    found = map_arrow(texts, measure, "n long, size long").collect()
+    assert sum(r.n for r in found) == 3000
+    assert max(r["size"] for r in found) < 1.1 * PART_BYTES
