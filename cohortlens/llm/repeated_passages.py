@@ -8,7 +8,7 @@ later one belongs to a maximal repeat, whose words are removed.  No pairs of pla
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +99,12 @@ def _repeated(seeds: DataFrame) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, seed: int = SEED
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = LENGTH,
+    seed: int = SEED,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: ``doc_id, n_words, n_removed, kept`` (its kept words, joined by a blank), ``row_id``.
 
@@ -107,12 +112,19 @@ def remove_repeats(
     with a smaller id, or before in the same one.  Rows that repeat an id count as documents of their
     own, one after the other, and those without id come last.  Null and empty texts have no words; an
     empty table gives an empty result.
+
+    ``carry`` names columns of ``docs`` that each row brings along unchanged, ``text_col`` among them if
+    wanted.  Joining them to the result instead would shuffle all texts once more.
     """
-    texts = numbered(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
+    carried = {c: "text" if c == text_col else f"carried{i}" for i, c in enumerate(carry)}
+    others = [F.col(c).alias(inner) for c, inner in carried.items() if c != text_col]
+    texts = numbered(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *others))
     seeds = stored(_seeds(texts.select("row_id", "text"), length, seed))
     marks = _repeated(seeds).groupBy("row_id").agg(F.collect_list("at").alias("marks"))
     # Both readers of this table take all columns, so that texts are shuffled once.
-    marked = texts.join(marks, "row_id", "left").select("row_id", "text", "marks", "doc_id")
+    marked = texts.join(marks, "row_id", "left").select(
+        "row_id", "text", "marks", "doc_id", *(c for c in carried.values() if c != "text")
+    )
     firsts = (
         _extend(marked, length, seed)
         .groupBy("passage")
@@ -144,4 +156,5 @@ def remove_repeats(
         [F.col("doc_id"), F.col("text"), F.col("marks"), F.col("firsts"), F.col("row_id")],
         "doc_id long, n_words long, n_removed long, kept string, row_id long",
         start,
+        carried,
     )

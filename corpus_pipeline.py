@@ -47,8 +47,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that stand in an earlier document; a text without any stays as it is."""
     docs = _rows(docs)
-    cut = repeated_passages.remove_repeats(docs, "row_id").where("n_removed > 0").select("row_id", "kept")
-    return _documents(docs.join(cut, "row_id", "left").withColumn("text", F.coalesce("kept", "text")))
+    # In one column, because the result has a doc_id of its own.
+    own = docs.select("row_id", "text", F.struct("doc_id", "lang", "source").alias("own"))
+    cut = repeated_passages.remove_repeats(own, "row_id", carry=["text", "own"])
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    return _documents(cut.select(F.col("doc_id").alias("row_id"), "own.*", text.alias("text")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline over small, made-up documents."""
 
 import random
+import re
 
 import corpus_pipeline
 from cohortlens.llm.mixing import mix_by_source
@@ -30,6 +31,19 @@ def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark, tmp_path):
     assert len(expected) < len(texts) <= 2 * len(expected)
 
 
+def test_texts_are_shuffled_once_to_cut_passages(spark, tmp_path):
+    texts = [f"{words(1)}\n {words(2)}", f"{words(3)}  {words(2)}\n{words(4)}", f" {words(5)}\n\n{words(6)} ", None]
+    rows = [(i, 10 - i, t, "en", None if i else "a", None) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, f"row_id long, {SCHEMA}").write.parquet(f"{tmp_path}/docs")
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path))
+    found = {r.row_id: tuple(r) for r in cut.collect()}
+    texts[1] = f"{words(3)} {words(4)}"
+    assert found == {i: (*row[:2], t, *row[3:5], t and len(t)) for i, (row, t) in enumerate(zip(rows, texts))}
+    # Readers of the same columns share one shuffle.
+    plan = re.sub(r"#\d+L?", "", cut._jdf.queryExecution().sparkPlan().toString())
+    assert len({c for c in re.findall(r"FileScan parquet \[(.*?)\]", plan) if "text" in c.split(",")}) == 1
+
+
 def test_mixed_documents_stay_whole(spark, tmp_path):
     texts = {i: words(i, n).replace(" 1", "\n1") for i, n in enumerate([900, 1000, 30, 40, 50, 700])}
     rows = [(i, t, "en", "aabbbc"[i], len(t)) for i, t in texts.items()]
