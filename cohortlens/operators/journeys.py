@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.catalog import with_catalogue_product
 from cohortlens.operators.reference_sql import SALE_MONTHS_CTE
 from cohortlens.operators.sales import with_sale_month
+from cohortlens.session import ensure_checkpoint_dir
 
 
 def product_days(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -55,12 +56,15 @@ def purchase_sequences(lines: DataFrame, products: DataFrame, percent: int = 5)
 
     A customer follows a sequence if they bought its products in that order, each on a later day; other
     purchases may lie between.  A day's products are one step of a customer's history, so a customer
-    has at most one step per calendar day.
+    has at most one step per calendar day.  Histories are checkpointed, as they are counted and then
+    read several times while sequences are sought.
     """
     days = product_days(lines, products).groupBy("customer_id", "sale_date").agg(F.collect_set("product_id").alias("bought"))
     histories = days.groupBy("customer_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("sale_date", "bought"))), lambda d: d.bought).alias("sequence")
     )
+    ensure_checkpoint_dir(lines.sparkSession)
+    histories = histories.select("sequence").checkpoint()
     clients = histories.count()
     # The share is only a first sieve, as it is rounded; counts decide below.
     miner = PrefixSpan(minSupport=max(0.0, percent / 100 - 1e-9), maxPatternLength=2**31 - 1, sequenceCol="sequence")
@@ -69,11 +73,17 @@ def purchase_sequences(lines: DataFrame, products: DataFrame, percent: int = 5)
         .where(F.forall("sequence", lambda step: F.size(step) == 1)).where(100 * F.col("freq") >= percent * clients)
         .select(F.flatten("sequence").alias("product_ids"), F.col("freq").alias("clients"))
     )
-    shorter = found.select(F.col("product_ids").alias("led"), F.col("clients").alias("led_clients"))
-    led = F.slice("product_ids", F.lit(1), F.size("product_ids") - 1)
-    return found.join(shorter, led == F.col("led"), "left").select(
-        "product_ids", "clients", (F.col("clients") / F.lit(clients)).alias("share"),
-        (F.col("clients") / F.col("led_clients")).alias("next_share"),
+    # Each sequence stands beside those that lead on from it, so that the costly search runs only once.
+    shorter = F.slice("product_ids", F.lit(1), F.size("product_ids") - 1)
+    itself = F.col("led") == F.col("product_ids")
+    return (
+        found.withColumn("led", F.explode(F.array("product_ids", shorter)))
+        .withColumn("led_clients", F.max(F.when(itself, F.col("clients"))).over(Window.partitionBy("led")))
+        .where(~itself)
+        .select(
+            "product_ids", "clients", (F.col("clients") / F.lit(clients)).alias("share"),
+            (F.col("clients") / F.col("led_clients")).alias("next_share"),
+        )
     )
 
 

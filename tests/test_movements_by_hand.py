@@ -107,3 +107,33 @@ def test_sequences_may_repeat_a_product(spark):
     found = {tuple(r.product_ids): (r.clients, r.share, r.next_share) for r in journeys.purchase_sequences(lines, catalogue(spark, "A", "B")).collect()}
     assert set(found) == {(1,), (2,), (1, 2), (2, 1), (1, 1), (1, 2, 1)}
     assert found[1, 2, 1] == (1, 1.0, 1.0) and found[1,] == (1, 1.0, None)
+
+
+def test_sequences_leave_out_lines_without_customer_date_or_known_product(spark):
+    bought = [
+        (1, "A", "1/1/2024"), (1, "b ", "1/2/2024"), (2, "A", "1/1/2024"), (2, "B", "1/1/2024"),
+        (None, "A", "1/1/2024"), (3, None, "1/1/2024"), (3, "C", "1/1/2024"), (3, "A", None), (3, "A", "soon"),
+    ]
+    lines = order_lines_rows(spark, [
+        {"row_id": i, "customer_id": c, "product": p, "order_date": d} for i, (c, p, d) in enumerate(bought)
+    ] * 2)
+    products = catalogue(spark, "A", "B")
+    found = {tuple(r.product_ids): tuple(r)[1:] for r in journeys.purchase_sequences(lines, products).collect()}
+    assert found == {(1,): (2, 1.0, None), (2,): (2, 1.0, None), (1, 2): (1, 0.5, 0.5)}
+    assert journeys.purchase_sequences(lines.where("false"), products).collect() == []
+
+
+def test_sequences_read_the_lines_and_are_sought_once(spark):
+    lines = order_lines_rows(spark, [
+        {"row_id": i, "customer_id": i % 3, "product": "AB"[i % 2], "order_date": f"1/{i + 1}/2024"} for i in range(12)
+    ])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    found = journeys.purchase_sequences(lines.mapInArrow(counted, lines.schema), catalogue(spark, "A", "B"))
+    assert found.count() > 0 and read.value == 12
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Scan ExistingRDD") == 1
