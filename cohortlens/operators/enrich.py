previous_order_month: hand rows through Python without converting them

Symptom: The query spent much of its time on turning rows into Python objects and back.
Evidence: Numbering a customer's lines passed every row through pandas with its date text and amount, which this query never uses; Python took 145 CPU seconds a GB.
Fix: Lines carry only the columns that the result needs, and the scan that numbers them works on Arrow columns and leaves the others as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 578 -> 483 s, shuffle 0.57 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.31 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 268 -> 38 MB; at 6 GB of input CPU 2749 -> 1511 s, shuffle 3.59 -> 1.70 GB, spill 0.03 -> 0.00 GB, read 2.51 -> 1.83 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 705 -> 84 MB; with hot keys, at 1 GB of input CPU 672 -> 373 s, shuffle 0.55 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 38 MB.

@@ -18,8 +18,9 @@ from cohortlens.operators.sequence import sequence_within_groups
 ENRICHED_COLUMNS = ["row_id", "customer_id", "order_date", "order_month", "acquisition_month", "order_rank", "sales"]
 
 
-def _sequenced(lines: DataFrame) -> DataFrame:
-    dated = with_sale_month(lines.select("row_id", "customer_id", "order_date", "sales"))
+def _sequenced(lines: DataFrame, *carried: str) -> DataFrame:
+    """Lines in order within their customer, with the ``carried`` columns; others need not be moved and sorted."""
+    dated = with_sale_month(lines.select("row_id", "customer_id", "order_date", *carried)).drop("order_date")
     return sequence_within_groups(
         dated,
         group="customer_id",
@@ -37,7 +38,7 @@ def enriched_sales(lines: DataFrame) -> DataFrame:
     the customer's earliest sale date.  Rows with a NULL customer_id are one
     customer.
     """
-    return _sequenced(lines).select(
+    return _sequenced(lines, "sales").select(
         "row_id",
         "customer_id",
         F.col("sale_date").alias("order_date"),

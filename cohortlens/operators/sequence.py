@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StructField, StructType
@@ -36,42 +37,39 @@ _RANK, _FIRST, _PREV = "_seq_local_rank", "_seq_run_first", "_seq_prev_local"
 
 
 def _scan_partition(order_value: str, track: str):
-    """Build the per-partition scan for ``mapInPandas``.
+    """Build the per-partition scan for ``mapInArrow``, which leaves the rows' other columns as they are.
 
     ``order_value`` is the column whose first value per run is reported (the
     group's earliest value, since runs are sorted); ``track`` is the column
     whose previous-row value is reported.
     """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None  # (group_null, group, rank, run_first, last_tracked)
-        for pdf in batches:
-            n = len(pdf)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry = None  # (group_null, group, rank, run_first, last_tracked); the values as arrays of one row
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            gn = pdf[_G_NULL].to_numpy(dtype=bool)
-            g = pdf[_G].to_numpy(dtype=np.int64)
+            gn = batch.column(_G_NULL).to_numpy(zero_copy_only=False)
+            g = batch.column(_G).to_numpy()
+            values, tracked = batch.column(order_value), batch.column(track)
             idx = np.arange(n)
             change = np.empty(n, dtype=bool)
             change[1:] = (gn[1:] != gn[:-1]) | (g[1:] != g[:-1])
             change[0] = carry is None or gn[0] != carry[0] or g[0] != carry[1]
             run_start = np.maximum.accumulate(np.where(change, idx, -1))
             continued = run_start < 0
-            start = np.where(continued, 0, run_start)
             base = carry[2] if carry is not None else 0
-            rank = np.where(continued, base + idx + 1, idx - start + 1).astype(np.int64)
-
-            values = pdf[order_value].to_numpy(dtype=object)
-            first = values[start].copy()
-            if continued.any():
-                first[continued] = carry[3]
-            tracked = pdf[track].to_numpy(dtype=object)
-            prev = np.empty(n, dtype=object)
-            prev[1:] = tracked[:-1]
-            prev[0] = carry[4] if (carry is not None and not change[0]) else None
-            prev[change] = None
-            carry = (bool(gn[-1]), int(g[-1]), int(rank[-1]), first[-1], tracked[-1])
-            yield pdf.assign(**{_RANK: rank, _FIRST: first, _PREV: prev})
+            rank = np.where(continued, base + idx + 1, idx - run_start + 1)
+
+            # With the carried value in front, row i of the batch is at i + 1 and the row before it at i.
+            run_first, last_tracked = carry[3:] if carry is not None else (values[:1], tracked[:1])
+            first = pa.concat_arrays([run_first, values]).take(pa.array(run_start + 1))
+            prev = pa.concat_arrays([last_tracked, tracked]).take(pa.array(idx, mask=change))
+            carry = (gn[-1], g[-1], rank[-1], first[-1:], tracked[-1:])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(rank, pa.int64()), first, prev], [*batch.schema.names, _RANK, _FIRST, _PREV]
+            )
 
     return scan
 
@@ -167,7 +165,7 @@ def sequence_within_groups(
         ranged.schema.fields
         + [StructField(_RANK, LongType()), StructField(_FIRST, DateType()), StructField(_PREV, DateType())]
     )
-    scanned = ranged.mapInPandas(_scan_partition(first_of, previous_of), out_schema)
+    scanned = ranged.mapInArrow(_scan_partition(first_of, previous_of), out_schema)
 
     # One row per partition, from the same ranged rows (so the range exchange
     # is shared): the group it starts with, and the group it ends with

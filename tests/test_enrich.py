@@ -107,3 +107,27 @@ def test_ranks_across_many_partitions_and_small_batches(spark):
     key = lambda t: (t[0] is None, t[0] or 0, t[1] is None, t[1] or dt.date.min, t[2] is None, t[2] or dt.date.min)
     got_prev = sorted(((r.customer_id, r.order_month, r.previous_month) for r in previous), key=key)
     assert got_prev == sorted(want_prev, key=key)
+
+
+def test_previous_month_moves_no_amounts_or_texts(spark, core_lines, tmp_path):
+    core_lines.write.parquet(str(tmp_path / "lines"))
+    plan = enrich.previous_order_month(spark.read.parquet(str(tmp_path / "lines")))._jdf.queryExecution().executedPlan().toString()
+    assert "sales" not in plan
+    moved = next(line for line in plan.splitlines() if "MapInArrow" in line)
+    assert "sale_date" in moved and "order_date" not in moved
+
+
+def test_large_customer_ids_stay_exact_beside_missing_ones(spark):
+    large = 2**53 + 1
+    lines = order_lines_rows(spark, [
+        (1, large, "1/5/2024", None), (2, None, "2/5/2024", "1.50"), (3, large, "3/5/2024", "2.25"), (3, large, "3/5/2024", "2.25"),
+        (4, large, "soon", "1.00"), (5, large - 1, None, "1.00"),
+    ]).coalesce(1)
+    found = enrich.previous_order_month(lines).collect()
+    jan, feb, mar = (dt.date(2024, m, 1) for m in (1, 2, 3))
+    assert {tuple(r) for r in found} == {
+        (large, jan, None), (None, feb, None), (large, mar, jan), (large, mar, mar), (large, None, mar), (large - 1, None, None)
+    }
+    assert len(found) == 6 and enrich.previous_order_month(lines.where("false")).collect() == []
+    amounts = enrich.enriched_sales(lines).where("row_id = 3").select("customer_id", "order_rank", "sales").collect()
+    assert sorted((r[0], r[1], str(r[2])) for r in amounts) == [(large, 2, "2.25"), (large, 3, "2.25")]
