previous_order_month: do not sort sorted lines again

Symptom: The job sorted its result once more, although numbering the lines had just put them in that order.
Evidence: The second sort ran the whole numbering an extra time to find its partition bounds, and shuffled all rows again.
Fix: The job returns the lines as the numbering leaves them: by customer and date across all partitions, missing values last. A test checks this order for collected and for written rows, with one customer cut across partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 578 -> 483 s, shuffle 0.57 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.31 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 268 -> 38 MB; at 6 GB of input CPU 2749 -> 1511 s, shuffle 3.59 -> 1.70 GB, spill 0.03 -> 0.00 GB, read 2.51 -> 1.83 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 705 -> 84 MB; with hot keys, at 1 GB of input CPU 672 -> 373 s, shuffle 0.55 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 38 MB.

@@ -81,7 +81,8 @@ def previous_order_month(lines: DataFrame) -> DataFrame:
     """Per sale, the month of the same customer's preceding sale (NULL for the first).
 
     Lines are ordered by month with missing months last; lines of one month
-    are neighbours, so later lines of a month report that same month.
+    are neighbours, so later lines of a month report that same month.  The
+    result is sorted by customer and month, missing ones last.
     """
     return _sequenced(lines).select("customer_id", "order_month", F.col("seq_previous").alias("previous_month"))
 

@@ -150,7 +150,8 @@ def sequence_within_groups(
       (NULL on the group's first row).
 
     ``first_of`` and ``previous_of`` must be date columns.  A NULL ``group``
-    value is a group of its own.
+    value is a group of its own.  The result is sorted by ``group``, NULL last,
+    and ``order``, across partitions too, so callers need not sort it again.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -150,9 +150,8 @@ def order_acquisition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def previous_order_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.previous_order_month(_lines(spark, tables_dir)).orderBy(
-        F.asc_nulls_last("customer_id"), F.asc_nulls_last("order_month")
-    )
+    """Each sale's month and the one before, sorted by customer and month, as the operator leaves them."""
+    return enrich.previous_order_month(_lines(spark, tables_dir))
 
 
 def run_clean_sales_partitioned(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:

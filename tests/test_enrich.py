@@ -3,10 +3,12 @@
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import enrich
+from cohortlens.plans import prepare_jobs
 from cohortlens.sources import read_table
 from tests.conftest import order_lines_rows
 from tests.oracle import assert_matches
@@ -131,3 +133,22 @@ def test_large_customer_ids_stay_exact_beside_missing_ones(spark):
     assert len(found) == 6 and enrich.previous_order_month(lines.where("false")).collect() == []
     amounts = enrich.enriched_sales(lines).where("row_id = 3").select("customer_id", "order_rank", "sales").collect()
     assert sorted((r[0], r[1], str(r[2])) for r in amounts) == [(large, 2, "2.25"), (large, 3, "2.25")]
+
+
+def test_previous_month_job_sorts_the_lines_once(spark, tmp_path):
+    # One customer owns most lines and is cut across partitions.
+    rows = [(i, 7 if i % 5 else i % 11 or None, f"{1 + i % 12}/{1 + i % 28}/{2019 + i % 3}" if i % 13 else None, "1.00") for i in range(2000)]
+    order_lines_rows(spark, rows).repartition(5).write.parquet(str(tmp_path / "order_lines.parquet"))
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        made = prepare_jobs.previous_order_month(spark, str(tmp_path))
+        # Both readings of the ranged lines show their exchange; a third one would sort the result again.
+        assert made._jdf.queryExecution().executedPlan().toString().count("rangepartitioning") == 2
+        found = [(r.customer_id is None, r.customer_id, r.order_month is None, r.order_month) for r in made.collect()]
+        made.write.parquet(str(tmp_path / "written"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(found) == 2000 and found == sorted(found, key=lambda r: (r[0], r[1] or 0, r[2], r[3] or dt.date.min))
+    files = sorted((tmp_path / "written").glob("*.parquet"))
+    written = [(r["customer_id"], r["order_month"]) for f in files for r in pq.read_table(f).to_pylist()]
+    assert written == [(r[1], r[3]) for r in found]
